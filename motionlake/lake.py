@@ -159,17 +159,28 @@ class Lake:
     def publish_partitions(
         self, df: DataFrame, zone: str, name: str, partition_by: list[str], fmt: str = "parquet"
     ) -> str:
-        """Publish a partitioned table; rewriting some partitions replaces only those."""
+        """Publish a partitioned table; rewriting some partitions replaces only those.
+
+        The first write creates the table. Later writes go to the table's
+        folder with dynamic partition overwrite (a per-write option of the
+        file sources), so partitions absent from ``df`` are left alone.
+        """
         if not self.exists(name):
             return self.publish(df, zone, name, fmt=fmt, partition_by=partition_by)
+        path = self.path(zone, name)
         columns = self.table(name).columns
         (
             df.select(*columns)
-            .write.mode("overwrite")
+            .write.format(fmt)
+            .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.qualified(name))
+            .partitionBy(*partition_by)
+            .save(path)
         )
-        return self.path(zone, name)
+        # The catalog tracks the table's partitions; register the new ones.
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        return path
 
     def row_count(self, name: str) -> DataFrame:
         return self.table(name).agg(F.count(F.lit(1)).alias("row_count"))

@@ -441,28 +441,29 @@ def _duck_mismatch(schema: T.StructType) -> str:
     return "(" + " OR ".join(tests) + ")"
 
 
-_DUCK_LINES = r"""
+DUCKDB_LINES_CTE = r"""
 WITH l AS (SELECT *, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t,
                   regexp_matches(line, '^\s*$') AS blank FROM landing_lines),
 v AS (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS ok FROM l)
 """
 
 
-def _duck_records(feed: str) -> str:
+def duckdb_records_sql(feed: str) -> str:
+    """DuckDB SELECT of one feed's typed records, over ``DUCKDB_LINES_CTE``."""
     _, schema = FEEDS[feed]
     return f"SELECT {_duck_typed(schema)} FROM v WHERE feed = '{feed}' AND ok"
 
 
 ACCELEROMETER_LINES_DECLARED_READ_SQL = (
-    _DUCK_LINES + f"SELECT {_duck_typed(ACCELEROMETER)} FROM v WHERE feed = 'accelerometer' AND NOT blank"
+    DUCKDB_LINES_CTE + f"SELECT {_duck_typed(ACCELEROMETER)} FROM v WHERE feed = 'accelerometer' AND NOT blank"
 )
 
-ACCELEROMETER_LINES_SKIP_MALFORMED_SQL = _DUCK_LINES + _duck_records("accelerometer")
+ACCELEROMETER_LINES_SKIP_MALFORMED_SQL = DUCKDB_LINES_CTE + duckdb_records_sql("accelerometer")
 
-STEP_TRAINER_LINES_SKIP_MALFORMED_SQL = _DUCK_LINES + _duck_records("step_trainer")
+STEP_TRAINER_LINES_SKIP_MALFORMED_SQL = DUCKDB_LINES_CTE + duckdb_records_sql("step_trainer")
 
 LANDING_QUARANTINE_SQL = (
-    _DUCK_LINES
+    DUCKDB_LINES_CTE
     + "SELECT file_path, line_number, feed, CASE WHEN blank THEN 'blank' WHEN NOT ok THEN 'malformed' "
     + "WHEN "
     + " OR ".join(f"(feed = '{feed}' AND {_duck_mismatch(schema)})" for feed, (_, schema) in FEEDS.items())
@@ -470,7 +471,7 @@ LANDING_QUARANTINE_SQL = (
 )
 
 LANDING_SCHEMA_DRIFT_SQL = (
-    _DUCK_LINES
+    DUCKDB_LINES_CTE
     + "SELECT feed, k AS json_key, count(*) AS lines, count(DISTINCT file_path) AS files FROM ("
     + "SELECT feed, file_path, unnest(json_keys(t)) AS k FROM v WHERE ok) q WHERE NOT list_contains(CASE feed "
     + " ".join(
@@ -481,7 +482,7 @@ LANDING_SCHEMA_DRIFT_SQL = (
 )
 
 LATE_DELIVERY_REPORT_SQL = (
-    _DUCK_LINES
+    DUCKDB_LINES_CTE
     + ", e AS (SELECT feed, landed_at, CASE "
     + " ".join(
         f"WHEN feed = '{feed}' AND ok AND {_duck_type_ok(key, T.LongType())} "
@@ -506,9 +507,9 @@ SELECT file_path, original AS original_file_path, feed, lines FROM g WHERE n >=
 """
 
 _DUCK_CUSTOMER_RECORDS = (
-    _DUCK_LINES
+    DUCKDB_LINES_CTE
     + ", r AS (SELECT * FROM customer_landing UNION ALL "
-    + _duck_records("customer")
+    + duckdb_records_sql("customer")
     + "), lt AS (SELECT *, row_number() OVER (PARTITION BY email ORDER BY lastUpdateDate DESC NULLS LAST, "
     + ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER[1:])
     + ") AS rn FROM r WHERE email IS NOT NULL)"
