@@ -549,7 +549,7 @@ f AS (
   SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 60000 THEN 1 ELSE 0 END AS s
   FROM p WINDOW w AS (PARTITION BY serialNumber ORDER BY t)),
 g AS (SELECT *, sum(s) OVER (PARTITION BY serialNumber ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM f)
-SELECT serialNumber, min(t) AS session_start, max(t) AS session_end, sum(n) AS readings
+SELECT serialNumber, min(t) AS session_start, max(t) AS session_end, CAST(sum(n) AS BIGINT) AS readings
 FROM g GROUP BY serialNumber, sid
 """
 
