@@ -1,6 +1,6 @@
 """Column expressions: consent predicates and time helpers. All are JVM-side."""
 
-from motionlake.functions.predicates import all_present, consent_status, not_zero, positive
+from motionlake.functions.predicates import all_present, consent_status, not_positive, not_zero, positive
 from motionlake.functions.time import floor_to, hour_start, utc_date
 
-__all__ = ["all_present", "consent_status", "floor_to", "hour_start", "not_zero", "positive", "utc_date"]
+__all__ = ["all_present", "consent_status", "not_positive", "floor_to", "hour_start", "not_zero", "positive", "utc_date"]

@@ -37,8 +37,19 @@ def all_present(*columns: str | Column) -> Column:
 
 
 def positive(column: str | Column) -> Column:
-    """True when the value is above 0; NULL fails."""
-    return F.coalesce(_col(column) > 0, F.lit(False))
+    """True when the value is above 0; NULL fails.
+
+    A plain comparison, so that as a filter it is pushed into Parquet scans;
+    it yields NULL for NULL, which a filter drops. Negate with
+    :func:`not_positive`, not ``~``.
+    """
+    return _col(column) > 0
+
+
+def not_positive(column: str | Column) -> Column:
+    """True when the value is NULL, 0 or negative."""
+    c = _col(column)
+    return c.isNull() | (c <= 0)
 
 
 def consent_status(column: str | Column) -> Column:

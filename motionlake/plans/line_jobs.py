@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motionlake.functions.predicates import not_zero, positive
+from motionlake.functions.predicates import not_positive, not_zero, positive
 from motionlake.functions.time import DAY_MS, HOUR_MS, epoch_ms
 from motionlake.lake import Lake
 from motionlake.operators.merge import LatestMerge
@@ -67,8 +67,12 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return classify(lines).select("file_path", "line_number", "feed", "status")
 
 
-def publish_quarantine(lake: Lake, lines: DataFrame) -> None:
-    """Accepted lines go to their feed's landing table, typed; the rest to ``landing_quarantine``."""
+def publish_quarantine(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Accepted lines go to their feed's landing table, typed; the rest to ``landing_quarantine``.
+
+    The lines are classified once and checkpointed; the four tables and the
+    returned ``(file_path, line_number, feed, status)`` rows all read that.
+    """
     classified = classify(lines).checkpoint()
     for feed, (table, schema) in FEEDS.items():
         ok = classified.where((F.col("feed") == feed) & (F.col("status") == "ok"))
@@ -77,6 +81,7 @@ def publish_quarantine(lake: Lake, lines: DataFrame) -> None:
         "file_path", "line_number", "feed", "landed_at", "line", "status"
     )
     lake.publish(rejected, "landing", "landing_quarantine")
+    return classified.select("file_path", "line_number", "feed", "status")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -187,10 +192,10 @@ def withdrawals(records_df: DataFrame, readings: DataFrame, steps: DataFrame) ->
     ever = (
         records_df.where(F.col("email").isNotNull())
         .groupBy("email")
-        .agg(F.max(positive(CONSENT).cast("int")).alias("_ever"))
+        .agg(F.max(F.coalesce(positive(CONSENT), F.lit(False)).cast("int")).alias("_ever"))
     )
     withdrawn = (
-        latest.where(~positive(CONSENT))
+        latest.where(not_positive(CONSENT))
         .join(ever.where(F.col("_ever") == 1), "email")
         .select("email", F.col("lastUpdateDate").alias("withdrawn_at"))
     )
@@ -336,9 +341,7 @@ def step_trainer_lines_skip_malformed(spark: SparkSession, root: str) -> DataFra
 
 def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered line as accepted or quarantined with a reason."""
-    lines = landing_lines(spark, root)
-    publish_quarantine(Lake.from_session(spark), lines)
-    return quarantine(lines)
+    return publish_quarantine(Lake.from_session(spark), landing_lines(spark, root))
 
 
 def landing_schema_drift(spark: SparkSession, root: str) -> DataFrame:
