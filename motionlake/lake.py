@@ -88,13 +88,13 @@ class Lake:
     def register_files(self, name: str, path: str, fmt: str = "parquet") -> DataFrame:
         """Point catalog table ``name`` at existing files, replacing an older pointer.
 
-        Only the catalog entry is replaced; the files of an external table
-        are never touched.
+        Only the catalog entry is replaced; dropping an external table never
+        touches its files.
         """
-        location = self.spark.sql(f"SELECT '{path}' AS p").first()[0]
         if self.exists(name):
-            current = self._location(name)
-            if current is not None and current.rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1]):
+            current = (self._location(name) or "").rstrip("/")
+            wanted = path.rstrip("/")
+            if current == wanted or current.endswith(":" + wanted):
                 return self.table(name)
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {fmt} LOCATION '{path}'")

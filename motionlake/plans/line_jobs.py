@@ -228,17 +228,18 @@ def withdrawals(records_df: DataFrame, readings: DataFrame, steps: DataFrame) ->
     )
 
 
-# Tables a purge rewrites, with the column that names the person or device.
+# Tables a purge rewrites: (zone, format, partition columns, column naming the
+# person or device, matching column of the purge log).
 PURGE_TARGETS = {
-    "customer_trusted": ("email", "email"),
-    "customers_curated": ("email", "email"),
-    "customer_trusted_current": ("email", "email"),
-    "accelerometer_trusted": ("user", "email"),
-    "accelerometer_trusted_after_consent": ("user", "email"),
-    "accelerometer_trusted_by_day": ("user", "email"),
-    "step_trainer_trusted": ("serialNumber", "serialNumber"),
-    "machine_learning_curated": ("serialNumber", "serialNumber"),
-    "training_set_after_consent": ("serialNumber", "serialNumber"),
+    "customer_trusted": ("trusted", "json", [], "email", "email"),
+    "customer_trusted_current": ("trusted", "json", [], "email", "email"),
+    "customers_curated": ("curated", "parquet", [], "email", "email"),
+    "accelerometer_trusted": ("trusted", "parquet", [], "user", "email"),
+    "accelerometer_trusted_after_consent": ("trusted", "parquet", [], "user", "email"),
+    "accelerometer_trusted_by_day": ("trusted", "parquet", ["reading_date"], "user", "email"),
+    "step_trainer_trusted": ("trusted", "parquet", [], "serialNumber", "serialNumber"),
+    "machine_learning_curated": ("curated", "parquet", [], "serialNumber", "serialNumber"),
+    "training_set_after_consent": ("curated", "parquet", [], "serialNumber", "serialNumber"),
 }
 
 PURGE_LOG = "consent_purges"
@@ -249,26 +250,24 @@ def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame) -> None:
 
     ``purged`` has ``email`` and ``withdrawn_at``; ``devices`` has ``email``
     and ``serialNumber``. The log is appended to and re-applied in full, so
-    rerunning a purge never restores anyone.
+    rerunning a purge never restores anyone. Each rewritten table is
+    checkpointed before it replaces the files it was read from.
     """
     entries = purged.select("email", "withdrawn_at").join(devices, "email", "left").select(
         "email", "withdrawn_at", "serialNumber"
     )
     if lake.exists(PURGE_LOG):
         entries = lake.table(PURGE_LOG).unionByName(entries)
-    log = entries.distinct().checkpoint()
-    lake.publish(log, "curated", PURGE_LOG)
-    for table, (column, log_column) in PURGE_TARGETS.items():
+    lake.publish(entries.distinct().checkpoint(), "curated", PURGE_LOG)
+    log = lake.table(PURGE_LOG)
+    for table, (zone, fmt, partitions, column, log_column) in PURGE_TARGETS.items():
         if not lake.exists(table):
             continue
         current = lake.table(table)
         if column not in current.columns:
             continue
-        keys = lake.table(PURGE_LOG).select(F.col(log_column).alias("_k")).where(F.col("_k").isNotNull())
-        kept = current.join(keys.distinct(), current[column] == F.col("_k"), "left_anti").checkpoint()
-        zone = "curated" if table in ("customers_curated", "machine_learning_curated", "training_set_after_consent") else "trusted"
-        fmt = "json" if table in ("customer_trusted", "customer_trusted_current") else "parquet"
-        partitions = ["reading_date"] if table == "accelerometer_trusted_by_day" else []
+        keys = log.select(F.col(log_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        kept = current.join(keys, current[column] == F.col("_k"), "left_anti").checkpoint()
         lake.publish(kept, zone, table, fmt=fmt, partition_by=partitions)
 
 

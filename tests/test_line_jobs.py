@@ -81,3 +81,22 @@ def test_merge_is_order_independent_and_idempotent(spark):
     merge.apply(v1)
     backward = sorted(r.email for r in lake.table("customer_trusted_current").collect())
     assert forward == backward == ["q"]
+
+
+def test_purge_removes_withdrawn_people_and_survives_rerun(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from motionlake.lake import Lake
+    from motionlake.plans import curation_jobs
+
+    lake = Lake.from_session(spark)
+    curation_jobs.curate_all_zones(spark, sf001)
+    purged = jobs.consent_withdrawal_purge(spark, sf001)
+    emails = [r.email for r in purged.collect()]
+    assert emails
+    for _ in range(2):
+        for table, column in [("customer_trusted", "email"), ("accelerometer_trusted", "user")]:
+            assert lake.table(table).where(F.col(column).isin(emails)).count() == 0
+        jobs.consent_withdrawal_purge(spark, sf001)
+    logged = {r.email for r in lake.table(jobs.PURGE_LOG).select("email").distinct().collect()}
+    assert set(emails) <= logged

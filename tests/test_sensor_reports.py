@@ -92,3 +92,23 @@ def test_sessions_split_at_bucket_edges(spark):
     df = spark.createDataFrame(rows, "k string, t long")
     got = sorted(tuple(r) for r in sessionize(df, "k", "t", 1000, bucket_ms=1000).collect())
     assert got == [("d", 100, 2100, 5), ("d", 5000, 5000, 2), ("d", 9000, 9000, 1), ("e", 50, 50, 1)]
+
+
+def test_by_day_rewrite_replaces_only_its_days(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from motionlake.lake import Lake
+
+    base = Lake.from_session(spark)
+    lake = Lake(spark, base.scratch("by-day"), "by_day_test")
+    full = reports.accelerometer_trusted_by_day(spark, sf0001)
+    days = sorted({r.reading_date for r in full.select("reading_date").distinct().collect() if r.reading_date})
+    assert len(days) >= 2
+    lake.publish_partitions(full, "trusted", "accelerometer_trusted_by_day", ["reading_date"])
+    assert lake.table("accelerometer_trusted_by_day").count() == full.count()
+    one_day = full.where(F.col("reading_date") == days[0]).limit(1)
+    lake.publish_partitions(one_day, "trusted", "accelerometer_trusted_by_day", ["reading_date"])
+    after = lake.table("accelerometer_trusted_by_day")
+    assert after.where(F.col("reading_date") == days[0]).count() == 1
+    kept = full.where((F.col("reading_date") != days[0]) | F.col("reading_date").isNull()).count()
+    assert after.where((F.col("reading_date") != days[0]) | F.col("reading_date").isNull()).count() == kept
