@@ -21,7 +21,9 @@ with both ``]`` and ``}`` to be ignored by both parses, which is impossible,
 so both succeed only for a line that is one complete JSON value.
 
 Every rule is built once as SQL text, so that DataFrame code (through
-``F.expr``) and permanent catalog views share one definition.
+``F.expr``) and permanent catalog views share one definition. Conversions
+use ``try_variant_get``: Spark may evaluate a shared subexpression before
+the type test that guards it, so a guarded cast must not be able to fail.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def type_ok_sql(value: str, data_type: T.DataType) -> str:
         return f"({kind} = 'BIGINT')"
     if isinstance(data_type, T.IntegerType):
         return (
-            f"({kind} = 'BIGINT' AND variant_get({value}, '$', 'bigint') "
+            f"({kind} = 'BIGINT' AND try_variant_get({value}, '$', 'bigint') "
             f"BETWEEN {_INT_MIN} AND {_INT_MAX})"
         )
     if isinstance(data_type, T.DoubleType):
@@ -85,7 +87,7 @@ def typed_field_sql(obj: str, key: str, data_type: T.DataType) -> str:
     value = field_sql(obj, key)
     return (
         f"(CASE WHEN {type_ok_sql(value, data_type)} "
-        f"THEN variant_get({value}, '$', '{data_type.simpleString()}') END)"
+        f"THEN try_variant_get({value}, '$', '{data_type.simpleString()}') END)"
     )
 
 
