@@ -77,12 +77,12 @@ def _training(spark: SparkSession, root: str, mode: str) -> DataFrame:
 
 
 def machine_learning_curated(spark: SparkSession, root: str) -> DataFrame:
-    """Training table as the code builds it: time-only pairing, enriched by serial."""
+    """Literal training table: time-only pairing, enriched with consenting customers by serial."""
     return _training(spark, root, "literal")
 
 
 def training_set_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Training table as documented: each device paired with its owner's phone only."""
+    """Strict training table: each device paired with its owner's phone only, sensor columns only."""
     return _training(spark, root, "strict")
 
 

@@ -1,9 +1,9 @@
 """The five curation stages, in two modes.
 
-``literal`` follows the pipeline code as written: three different consent
-tests, inner joins that multiply rows by duplicate customer records, and a
+``literal`` applies each stage's own rule: three different consent tests,
+inner joins that multiply rows by duplicate customer records, and a
 training table that pairs readings on time alone and carries personal
-columns. ``strict`` follows the documented promise: consent above 0
+columns. ``strict`` keeps the research-consent promise end to end: consent above 0
 everywhere, semi-joins so that duplicate customer records never multiply
 rows, and a training table that pairs a device only with its owner's phone.
 
