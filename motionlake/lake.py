@@ -100,6 +100,25 @@ class Lake:
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {fmt} LOCATION '{path}'")
         return self.table(name)
 
+    def attach(self, tables: dict[str, tuple[str, str]]) -> list[str]:
+        """Register published folders by name, for a new session over an existing lake.
+
+        ``tables`` maps a table name to its (zone, format). Folders that do not
+        exist are skipped; the names registered are returned.
+        """
+        from pyspark.errors import AnalysisException
+
+        attached = []
+        for name, (zone, fmt) in tables.items():
+            path = self.path(zone, name)
+            try:
+                self.spark.read.format(fmt).load(path).schema
+            except AnalysisException:
+                continue
+            self.register_files(name, path, fmt)
+            attached.append(name)
+        return attached
+
     def register_landing(
         self, name: str, schema: T.StructType, path: str, properties: dict[str, str] | None = None
     ) -> DataFrame:
