@@ -9,6 +9,7 @@ table with the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motionlake.lake import Lake
@@ -45,34 +46,62 @@ def register_landing_files(lake: Lake, root: str) -> None:
         lake.register_files(name, f"{root.rstrip('/')}/{name}.parquet", "parquet")
 
 
-def curate(lake: Lake, *, mode: str) -> DataFrame:
+# Column of each stage output naming the person or device, and the purge-log column it matches.
+PURGE_KEYS = {
+    "customer_trusted": ("email", "email"),
+    "accelerometer_trusted": ("user", "email"),
+    "customers_curated": ("email", "email"),
+    "step_trainer_trusted": ("serialNumber", "serialNumber"),
+    "machine_learning_curated": ("serialNumber", "serialNumber"),
+}
+
+PURGE_LOG = "consent_purges"
+
+
+def without_purged(lake: Lake, name: str, df: DataFrame) -> DataFrame:
+    """``df`` without the rows of people (or their devices) recorded in the purge log."""
+    if not lake.exists(PURGE_LOG):
+        return df
+    column, log_column = PURGE_KEYS[name]
+    keys = lake.table(PURGE_LOG).select(F.col(log_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return df.join(keys, df[column] == keys["_k"], "left_anti")
+
+
+def curate(lake: Lake, *, mode: str, honour_purges: bool = False) -> DataFrame:
     """Run the five stages over the registered landing tables and publish each.
 
     Returns ``(zone, table_name, row_count)`` for the three landing tables and
     the five published ones. The eight counts are computed once, after the
     last stage, and returned as a small local table so that the report does
     not change if the tables are republished later.
+
+    With ``honour_purges`` every stage also drops the people and devices
+    recorded in the purge log, so re-curating from landing data does not
+    restore anyone whose consent was withdrawn.
     """
     t = lake.table
-    publish_stage(lake, "customer_trusted", stages.customer_trusted(t("customer_landing"), mode=mode))
-    publish_stage(
-        lake,
+    if honour_purges:
+        def publish(name: str, df: DataFrame) -> str:
+            return publish_stage(lake, name, without_purged(lake, name, df))
+    else:
+        def publish(name: str, df: DataFrame) -> str:
+            return publish_stage(lake, name, df)
+
+    publish("customer_trusted", stages.customer_trusted(t("customer_landing"), mode=mode))
+    publish(
         "accelerometer_trusted",
         stages.accelerometer_trusted(t("accelerometer_landing"), t("customer_trusted"), mode=mode),
     )
-    publish_stage(
-        lake,
+    publish(
         "customers_curated",
         stages.customers_curated(t("customer_landing"), t("accelerometer_trusted"), mode=mode),
     )
-    publish_stage(
-        lake,
+    publish(
         "step_trainer_trusted",
         stages.step_trainer_trusted(t("step_trainer_landing"), t("customers_curated"), mode=mode),
     )
     owners_table = "customer_trusted" if mode == "literal" else "customers_curated"
-    publish_stage(
-        lake,
+    publish(
         "machine_learning_curated",
         stages.machine_learning_curated(
             t("step_trainer_trusted"), t("accelerometer_trusted"), t(owners_table), mode=mode

@@ -16,6 +16,7 @@ from motionlake.functions.predicates import not_positive, not_zero, positive
 from motionlake.functions.time import DAY_MS, HOUR_MS, epoch_ms
 from motionlake.lake import Lake
 from motionlake.operators.merge import LatestMerge
+from motionlake.plans.curation import PURGE_LOG
 from motionlake.plans.customer_reports import VERSION_ORDER, latest_customers
 from motionlake.schemas import ACCELEROMETER, CONSENT, CUSTOMER, CUSTOMER_COLUMNS, EVENT_TIME, FEEDS, STEP_TRAINER
 from motionlake.sources.json_lines import (
@@ -242,9 +243,6 @@ PURGE_TARGETS = {
     "training_set_after_consent": ("curated", "parquet", [], "serialNumber", "serialNumber"),
 }
 
-PURGE_LOG = "consent_purges"
-
-
 def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame) -> None:
     """Record a purge and delete the purged people's rows from every published table.
 

@@ -100,3 +100,30 @@ def test_purge_removes_withdrawn_people_and_survives_rerun(spark, sf001):
         jobs.consent_withdrawal_purge(spark, sf001)
     logged = {r.email for r in lake.table(jobs.PURGE_LOG).select("email").distinct().collect()}
     assert set(emails) <= logged
+
+
+def test_curation_can_honour_the_purge_log(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from motionlake.lake import Lake
+    from motionlake.plans.curation import curate, register_landing_files
+
+    base = Lake.from_session(spark)
+    lake = Lake(spark, base.scratch("purge-aware"), "purge_aware_test")
+    register_landing_files(lake, sf0001)
+    before = {r.table_name: r.row_count for r in curate(lake, mode="literal").collect()}
+    from motionlake.sources.tables import landing_feeds, landing_lines
+
+    feeds = landing_feeds(spark, sf0001)
+    records = jobs.customer_records(feeds.customers, landing_lines(spark, sf0001))
+    purged = jobs.withdrawals(records, feeds.readings, feeds.steps)
+    emails = [r.email for r in purged.collect()]
+    assert emails
+    devices = records.where(F.col("serialNumber").isNotNull()).select("email", "serialNumber").distinct()
+    jobs.apply_purge(lake, purged, devices)
+    after = {r.table_name: r.row_count for r in curate(lake, mode="literal", honour_purges=True).collect()}
+    assert lake.table("customer_trusted").where(F.col("email").isin(emails)).count() == 0
+    assert lake.table("accelerometer_trusted").where(F.col("user").isin(emails)).count() == 0
+    assert after["customer_trusted"] < before["customer_trusted"]
+    restored = {r.table_name: r.row_count for r in curate(lake, mode="literal").collect()}
+    assert restored == before
