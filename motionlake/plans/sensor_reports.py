@@ -16,7 +16,7 @@ from motionlake.functions.predicates import positive
 from motionlake.functions.time import hour_start, utc_date
 from motionlake.lake import Lake
 from motionlake.operators.joins import drop_matching
-from motionlake.operators.sessions import sessionize
+from motionlake.operators.sessions import session_points, sessionize
 from motionlake.plans import stages
 from motionlake.plans.curation_jobs import (
     ACCELEROMETER_TRUSTED_SQL,
@@ -185,6 +185,47 @@ def device_sessions_of(steps: DataFrame) -> DataFrame:
     )
 
 
+def session_features(strict: dict[str, DataFrame]) -> DataFrame:
+    """Per session of a consenting owner's device: step readings, distance and paired motion.
+
+    Sessions are those of ``device_sessions`` over the strict step readings.
+    Steps and training rows are tied to their session through the session's
+    (device, time) points, an equi-join.
+    """
+    steps = strict["step_trainer_trusted"]
+    points = session_points(steps, "serialNumber", "sensorReadingTime", SESSION_GAP_MS).select(
+        "serialNumber", "sensorReadingTime", "session_start"
+    )
+    per_session = (
+        steps.join(points, ["serialNumber", "sensorReadingTime"])
+        .groupBy("serialNumber", "session_start")
+        .agg(
+            F.max("sensorReadingTime").alias("session_end"),
+            F.count(F.lit(1)).alias("step_readings"),
+            F.avg("distanceFromObject").alias("mean_distance"),
+            F.min("distanceFromObject").alias("min_distance"),
+        )
+    )
+    magnitude = F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
+    paired = (
+        strict["machine_learning_curated"]
+        .join(points, ["serialNumber", "sensorReadingTime"])
+        .groupBy("serialNumber", "session_start")
+        .agg(F.count(F.lit(1)).alias("paired_rows"), F.avg(magnitude).alias("mean_magnitude"))
+    )
+    return per_session.join(paired, ["serialNumber", "session_start"], "left").select(
+        "serialNumber",
+        "session_start",
+        "session_end",
+        (F.col("session_end") - F.col("session_start")).alias("duration_ms"),
+        "step_readings",
+        "mean_distance",
+        "min_distance",
+        F.coalesce("paired_rows", F.lit(0)).alias("paired_rows"),
+        "mean_magnitude",
+    )
+
+
 def association_audit(steps: DataFrame, customers: DataFrame) -> DataFrame:
     """Step readings by how well their serial identifies one customer."""
     per_serial = (
@@ -421,6 +462,11 @@ def device_sessions(spark: SparkSession, root: str) -> DataFrame:
     return device_sessions_of(landing_feeds(spark, root).steps)
 
 
+def device_session_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per session of a consenting owner's device, step and paired-motion summaries for modelling."""
+    return session_features(_strict(spark, root))
+
+
 def device_association_audit(spark: SparkSession, root: str) -> DataFrame:
     """Step readings by how well their serial identifies exactly one customer."""
     feeds = landing_feeds(spark, root)
@@ -553,6 +599,29 @@ SELECT serialNumber, min(t) AS session_start, max(t) AS session_end, CAST(sum(n)
 FROM g GROUP BY serialNumber, sid
 """
 
+DEVICE_SESSION_FEATURES_SQL = f"""
+WITH s AS ({STEP_TRAINER_TRUSTED_STRICT_SQL}),
+p AS (SELECT DISTINCT serialNumber, sensorReadingTime AS t FROM s WHERE sensorReadingTime IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 60000 THEN t END AS st
+      FROM p WINDOW w AS (PARTITION BY serialNumber ORDER BY t)),
+g AS (SELECT serialNumber, t, max(st) OVER (PARTITION BY serialNumber ORDER BY t ROWS UNBOUNDED PRECEDING)
+             AS session_start FROM f),
+steps AS (SELECT g.serialNumber, g.session_start, max(s.sensorReadingTime) AS session_end,
+                 count(*) AS step_readings, avg(s.distanceFromObject) AS mean_distance,
+                 min(s.distanceFromObject) AS min_distance
+          FROM s JOIN g ON s.serialNumber = g.serialNumber AND s.sensorReadingTime = g.t
+          GROUP BY 1, 2),
+paired AS (SELECT g.serialNumber, g.session_start, count(*) AS paired_rows,
+                  avg(sqrt(m.x * m.x + m.y * m.y + m.z * m.z)) AS mean_magnitude
+           FROM ({TRAINING_SET_STRICT_SQL}) m
+           JOIN g ON m.serialNumber = g.serialNumber AND m.sensorReadingTime = g.t
+           GROUP BY 1, 2)
+SELECT steps.serialNumber, steps.session_start, steps.session_end,
+       steps.session_end - steps.session_start AS duration_ms, steps.step_readings, steps.mean_distance,
+       steps.min_distance, coalesce(paired.paired_rows, 0) AS paired_rows, paired.mean_magnitude
+FROM steps LEFT JOIN paired USING (serialNumber, session_start)
+"""
+
 DEVICE_ASSOCIATION_AUDIT_SQL = """
 WITH c AS (SELECT serialNumber, count(*) AS r, count(DISTINCT email) AS e FROM customer_landing
            WHERE serialNumber IS NOT NULL GROUP BY 1)

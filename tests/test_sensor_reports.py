@@ -18,6 +18,7 @@ CASES = [
     ("unregistered_device_readings", reports.UNREGISTERED_DEVICE_READINGS_SQL),
     ("time_collision_profile", reports.TIME_COLLISION_PROFILE_SQL),
     ("device_sessions", reports.DEVICE_SESSIONS_SQL),
+    ("device_session_features", reports.DEVICE_SESSION_FEATURES_SQL),
     ("device_association_audit", reports.DEVICE_ASSOCIATION_AUDIT_SQL),
     ("cross_person_pairs", reports.CROSS_PERSON_PAIRS_SQL),
     ("device_alignment_coverage", reports.DEVICE_ALIGNMENT_COVERAGE_SQL),
