@@ -1,10 +1,13 @@
 """Joins of the curation pipeline.
 
 All joins are equi-joins on exact values; NULL keys never match. None of
-them forces a broadcast: the dimension sides (customers, owners) grow with
-the data, so the strategy is left to adaptive execution, which broadcasts a
-side only once its measured size is under the threshold and otherwise
-sort-merges, splitting skewed partitions of hot keys.
+them forces a broadcast of a data-sized side: the dimension sides
+(customers, owners) grow with the data, so the strategy is left to adaptive
+execution, which broadcasts a side only once its measured size is under the
+threshold and otherwise sort-merges, splitting skewed partitions of hot
+keys. Where a unique-key side comes out of an aggregation, which stops that
+splitting, :func:`join_spreading_hot_keys` salts the hot keys itself; the
+only thing it broadcasts is its list of hot keys, capped in length.
 """
 
 from __future__ import annotations
@@ -26,40 +29,98 @@ def match_rows(
     """Left rows once per matching right row, with the left columns only.
 
     This is an inner join, not a semi-join: a left row matching k right rows
-    appears k times. The right side is first reduced to (key, k), so only
-    distinct keys are shuffled or broadcast, and the k copies are generated
-    after the join instead of being carried through it.
+    appears k times. Only the right key is carried into the join. Both sides
+    reach the join as plain shuffles, so adaptive execution can broadcast the
+    right side when it is small and otherwise split a hot left key's
+    partition across tasks.
     """
     if where is not None:
         right = right.where(where)
-    counts = (
-        right.where(F.col(right_key).isNotNull())
-        .groupBy(F.col(right_key).alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    joined = left.join(counts, left[left_key] == counts["_key"], "inner")
-    return joined.select(
-        *[joined[c] for c in left.columns],
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"),
-    ).drop("_copy")
+    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull())
+    joined = left.join(keys, left[left_key] == keys["_key"], "inner")
+    return joined.select(*[joined[c] for c in left.columns])
 
 
-def keep_matching(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def keep_matching(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, *, dedupe_right: bool = False
+) -> DataFrame:
     """Left rows that have at least one match, each kept once (a semi-join).
 
-    The right keys are de-duplicated first; the distinct runs as a partial
-    aggregation before the shuffle, so a hot key costs one row, not millions.
+    By default the right keys go into the join as they are, so adaptive
+    execution can split a hot left key. When the right side is the large one
+    (``dedupe_right``), its keys are de-duplicated first by a partial
+    aggregation before the shuffle, so a hot right key costs one row.
     """
-    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull())
+    if dedupe_right:
+        keys = keys.distinct()
     return left.join(keys, left[left_key] == keys["_key"], "left_semi")
 
 
 def drop_matching(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left rows with a non-NULL key that matches nothing on the right (an anti-join)."""
-    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull())
     return left.where(F.col(left_key).isNotNull()).join(keys, left[left_key] == keys["_key"], "left_anti")
 
 
+HOT_ROWS_SETTING = "motionlake.skew.hotRows"
+DEFAULT_HOT_ROWS = 2_000_000
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 512
+
+
+def join_spreading_hot_keys(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """Join a large table to a side with few rows per key, spreading hot keys.
+
+    Adaptive execution cannot split a skewed partition when the small side
+    reaches the join through an aggregation, which is how unique-key sides
+    (first consent per e-mail, owners per device) are built. Here the big
+    side's keys are counted first (a partial aggregation of the key columns
+    only); keys with more than ``hot_rows`` rows, at most ``MAX_HOT_KEYS`` of
+    them and so of bounded size, are broadcast with a salt count. A hot key's
+    rows are spread over its salts and only that key's small-side row is
+    replicated once per salt; other keys take salt 0. Keys beyond the cap
+    simply join unsalted, so the result is exact either way. ``how`` is
+    ``inner``, ``left``, ``left_semi`` or ``left_anti`` with ``big`` on the
+    left; ``hot_rows`` defaults to the session setting
+    ``motionlake.skew.hotRows``.
+    """
+    keys = list(keys)
+    spark = big.sparkSession
+    if hot_rows is None:
+        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    counted = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+    hot = (
+        counted.orderBy(F.col("_rows").desc())
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("_rows") / hot_rows), F.lit(MAX_SALTS)).cast("int").alias("_salts"))
+        .collect()
+    )
+    if not hot:
+        return big.join(small, keys, how)
+    salts = F.broadcast(spark.createDataFrame(hot))
+    big_salted = big.join(salts, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.monotonically_increasing_id(), F.col("_salts").cast("long")).cast("int")
+        ),
+    ).drop("_salts")
+    small_salted = small.join(salts, keys, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+            F.sequence(F.lit(0), F.col("_salts") - 1)
+        )),
+    ).drop("_salts")
+    return big_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
+
+
 def align_on_time(left: DataFrame, right: DataFrame, left_time: str, right_time: str) -> DataFrame:
     """Pairs of rows with exactly equal times: many-to-many, no tolerance, no person key."""
     return left.join(right, left[left_time] == right[right_time], "inner")

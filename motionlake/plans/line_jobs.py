@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from motionlake.functions.predicates import not_positive, not_zero, positive
 from motionlake.functions.time import DAY_MS, HOUR_MS, epoch_ms
 from motionlake.lake import Lake
+from motionlake.operators.joins import join_spreading_hot_keys
 from motionlake.operators.merge import LatestMerge
 from motionlake.plans.curation import PURGE_LOG
 from motionlake.plans.customer_reports import VERSION_ORDER, latest_customers
@@ -201,7 +202,7 @@ def withdrawals(records_df: DataFrame, readings: DataFrame, steps: DataFrame) ->
         .select("email", F.col("lastUpdateDate").alias("withdrawn_at"))
     )
     phone = (
-        readings.join(withdrawn.select(F.col("email").alias("user")), "user", "left_semi")
+        join_spreading_hot_keys(readings, withdrawn.select(F.col("email").alias("user")), ["user"], "left_semi")
         .groupBy(F.col("user").alias("email"))
         .agg(F.count(F.lit(1)).alias("accelerometer_rows"))
     )
@@ -212,7 +213,7 @@ def withdrawals(records_df: DataFrame, readings: DataFrame, steps: DataFrame) ->
         .join(withdrawn.select("email"), "email", "left_semi")
     )
     step_counts = (
-        steps.join(devices.select("serialNumber").distinct(), "serialNumber", "left_semi")
+        join_spreading_hot_keys(steps, devices.select("serialNumber").distinct(), ["serialNumber"], "left_semi")
         .groupBy("serialNumber")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

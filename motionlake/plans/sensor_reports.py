@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.predicates import positive
 from motionlake.functions.time import hour_start, utc_date
 from motionlake.lake import Lake
-from motionlake.operators.joins import drop_matching
+from motionlake.operators.joins import drop_matching, join_spreading_hot_keys
 from motionlake.operators.sessions import session_points, sessionize
 from motionlake.plans import stages
 from motionlake.plans.curation_jobs import (
@@ -46,8 +46,8 @@ def first_consent(customers: DataFrame) -> DataFrame:
 
 
 def readings_before_consent_of(readings: DataFrame, customers: DataFrame) -> DataFrame:
-    consent = first_consent(customers)
-    joined = readings.join(consent, readings["user"] == consent["email"], "inner")
+    consent = first_consent(customers).withColumnRenamed("email", "user")
+    joined = join_spreading_hot_keys(readings, consent, ["user"])
     before = (F.col("timeStamp") < F.col("first_consent")).cast("long")
     return (
         joined.groupBy("user", "first_consent")
@@ -59,8 +59,8 @@ def readings_before_consent_of(readings: DataFrame, customers: DataFrame) -> Dat
 
 def readings_after_consent(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Readings at or after the user's first positive consent date, each once."""
-    consent = first_consent(customers)
-    joined = readings.join(consent, readings["user"] == consent["email"], "inner")
+    consent = first_consent(customers).withColumnRenamed("email", "user")
+    joined = join_spreading_hot_keys(readings, consent, ["user"])
     return joined.where(F.col("timeStamp") >= F.col("first_consent")).select(*ACCELEROMETER_COLUMNS)
 
 
@@ -169,8 +169,9 @@ def time_collisions(readings: DataFrame, steps: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("readings"), F.countDistinct("user").alias("users"))
         .where(F.col("users") >= 2)
     )
+    shared_times = shared.select(F.col("timeStamp").alias("sensorReadingTime"))
     step_counts = (
-        steps.join(shared.select(F.col("timeStamp").alias("sensorReadingTime")), "sensorReadingTime", "left_semi")
+        join_spreading_hot_keys(steps, shared_times, ["sensorReadingTime"], "left_semi")
         .groupBy(F.col("sensorReadingTime").alias("timeStamp"))
         .agg(F.count(F.lit(1)).alias("step_readings"))
     )
@@ -233,7 +234,7 @@ def association_audit(steps: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("serialNumber")
         .agg(F.count(F.lit(1)).alias("_rows"), F.countDistinct("email").alias("_emails"))
     )
-    joined = steps.join(per_serial, "serialNumber", "left")
+    joined = join_spreading_hot_keys(steps, per_serial, ["serialNumber"], "left")
     status = (
         F.when(F.col("serialNumber").isNull(), "no_serial")
         .when(F.col("_rows").isNull(), "unregistered")
@@ -272,7 +273,7 @@ def cross_pairs(steps: DataFrame, readings: DataFrame, customers: DataFrame) ->
         .agg(F.sum(F.col("ns") * F.col("na")).alias("_all"))
     )
     own = (
-        step_counts.join(registered, "serialNumber")
+        join_spreading_hot_keys(step_counts, registered, ["serialNumber"])
         .join(per_user_time, ["user", "t"])
         .groupBy("serialNumber")
         .agg(F.sum(F.col("ns") * F.col("nu")).alias("own_pairs"))
@@ -290,7 +291,7 @@ def alignment_coverage(strict: dict[str, DataFrame]) -> DataFrame:
     phone = strict["accelerometer_trusted"]
     pairs = stages.owners(strict["customers_curated"])
     matched = (
-        pairs.join(phone, pairs["email"] == phone["user"], "inner")
+        join_spreading_hot_keys(phone.withColumnRenamed("user", "email"), pairs, ["email"])
         .select("serialNumber", F.col("timeStamp").alias("sensorReadingTime"))
         .distinct()
         .withColumn("_paired", F.lit(1))
@@ -308,7 +309,7 @@ def training_after_consent(strict: dict[str, DataFrame]) -> DataFrame:
         .groupBy("serialNumber", "email")
         .agg(F.min(CONSENT).alias("_consent"))
     )
-    owned = strict["step_trainer_trusted"].join(pairs, "serialNumber", "inner")
+    owned = join_spreading_hot_keys(strict["step_trainer_trusted"], pairs, ["serialNumber"])
     motion = strict["accelerometer_trusted"].select(
         F.col("user").alias("email"), F.col("timeStamp").alias("sensorReadingTime"), "x", "y", "z"
     )
@@ -341,7 +342,7 @@ def stage_counts(literal: dict[str, DataFrame], strict: dict[str, DataFrame]) ->
         motion = literal["accelerometer_trusted"].groupBy(F.col("timeStamp").alias("sensorReadingTime")).agg(
             F.count(F.lit(1)).alias("na")
         )
-        product = steps.join(owners, "serialNumber").join(motion, "sensorReadingTime")
+        product = join_spreading_hot_keys(steps, owners, ["serialNumber"]).join(motion, "sensorReadingTime")
         return product.agg(F.coalesce(F.sum(F.col("ns") * F.col("nc") * F.col("na")), F.lit(0)).alias("n"))
 
     def strict_training() -> DataFrame:
@@ -351,7 +352,7 @@ def stage_counts(literal: dict[str, DataFrame], strict: dict[str, DataFrame]) ->
         motion = strict["accelerometer_trusted"].groupBy(
             F.col("user").alias("email"), F.col("timeStamp").alias("sensorReadingTime")
         ).agg(F.count(F.lit(1)).alias("na"))
-        product = steps.join(stages.owners(strict["customers_curated"]), "serialNumber").join(
+        product = join_spreading_hot_keys(steps, stages.owners(strict["customers_curated"]), ["serialNumber"]).join(
             motion, ["email", "sensorReadingTime"]
         )
         return product.agg(F.coalesce(F.sum(F.col("ns") * F.col("na")), F.lit(0)).alias("n"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.predicates import all_present, not_zero, positive
-from motionlake.operators.joins import enrich, keep_matching, match_rows
+from motionlake.operators.joins import enrich, join_spreading_hot_keys, keep_matching, match_rows
 from motionlake.schemas import (
     ACCELEROMETER_COLUMNS,
     CONSENT,
@@ -76,7 +76,7 @@ def customers_curated(customers: DataFrame, readings: DataFrame | None = None, *
     if readings is None:
         raise ValueError("strict customers_curated needs the accelerometer readings")
     consenting = customers.where(positive(CONSENT) & F.col("serialNumber").isNotNull())
-    return keep_matching(consenting, readings, "email", "user").select(*CUSTOMER_COLUMNS)
+    return keep_matching(consenting, readings, "email", "user", dedupe_right=True).select(*CUSTOMER_COLUMNS)
 
 
 def step_trainer_trusted(steps: DataFrame, curated: DataFrame, *, mode: str) -> DataFrame:
@@ -129,7 +129,7 @@ def machine_learning_curated(
         paired = steps_with_owner.join(motion, steps_with_owner["sensorReadingTime"] == motion["_t"], "inner")
         return paired.select(*TRAINING_LITERAL_COLUMNS)
     pairs = owners(customers)
-    owned = steps.select(*STEP_TRAINER_COLUMNS).join(pairs, "serialNumber", "inner")
+    owned = join_spreading_hot_keys(steps.select(*STEP_TRAINER_COLUMNS), pairs, ["serialNumber"])
     motion = readings.select(F.col("user").alias("email"), F.col("timeStamp").alias("sensorReadingTime"), "x", "y", "z")
     # Joining on (email, time) hashes on both keys, so one very active user
     # spreads over many partitions instead of landing in one task.
@@ -139,7 +139,7 @@ def machine_learning_curated(
 
 def customers_with_readings(trusted: DataFrame, readings_trusted: DataFrame) -> DataFrame:
     """Trusted customer records with at least one trusted reading, each kept once."""
-    return keep_matching(trusted, readings_trusted, "email", "user").select(*CUSTOMER_COLUMNS)
+    return keep_matching(trusted, readings_trusted, "email", "user", dedupe_right=True).select(*CUSTOMER_COLUMNS)
 
 
 def run_stages(customers: DataFrame, readings: DataFrame, steps: DataFrame, *, mode: str) -> dict[str, DataFrame]:

@@ -49,3 +49,73 @@ def test_sort_merge_path_gives_same_rows(no_broadcast, sf001, job, sql):
     if "Join" in plan:
         assert "BroadcastHashJoin" not in plan
     assert_same_bag(rows, sql_rows(sf001, sql))
+
+
+SKEW_SETTINGS = {
+    **SETTINGS,
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
+
+
+@pytest.fixture
+def skew_session(spark):
+    before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_hot_key_partitions_are_split(skew_session):
+    from pyspark.sql import functions as F
+
+    from motionlake.operators.joins import keep_matching, match_rows
+
+    spark = skew_session
+    # Made-up readings: one user holds a third of the rows; the customer side
+    # has every user once and the hot user twice.
+    readings = spark.range(600_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), F.col("id").cast("string"))).alias("user"),
+        F.col("id").alias("t"),
+    )
+    customers = spark.range(600_000).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("email")).unionByName(
+        spark.createDataFrame([("hot",), ("hot",)], "email string")
+    )
+    for df, expected in [
+        (match_rows(readings, customers, "user", "email"), 200_000 * 2 + 400_000),
+        (keep_matching(readings, customers, "user", "email"), 600_000),
+    ]:
+        rows = df.agg(F.count(F.lit(1)).alias("n")).collect()[0].n
+        assert rows == expected
+        joined = df.select("user", "t")
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan
+
+
+def test_spreading_hot_keys_is_exact_for_every_join_type(spark):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from motionlake.operators.joins import join_spreading_hot_keys
+
+    # Made-up rows: key "h" holds a third of the big side, repeated copies included.
+    big = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("h")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
+        (F.col("id") % 7).alias("v"),
+    ).unionByName(spark.createDataFrame([(None, 1), ("h", 1), ("h", 1)], "k string, v long"))
+    small = spark.createDataFrame(
+        [("h", "x"), ("h", "y"), ("k1", "z"), ("k2", "w"), ("nobody", "q"), (None, "n")], "k string, s string"
+    )
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = join_spreading_hot_keys(big, small, ["k"], how, hot_rows=50)
+        plain = big.join(small, ["k"], how)
+        assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect())), how
+    plan = join_spreading_hot_keys(big, small, ["k"], hot_rows=50)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
