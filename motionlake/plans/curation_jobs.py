@@ -22,7 +22,9 @@ from motionlake.sources.tables import landing_feeds
 
 def _stage(spark: SparkSession, root: str, name: str, mode: str) -> DataFrame:
     feeds = landing_feeds(spark, root)
-    out = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode=mode)[name]
+    out = stages.run_stages(
+        feeds.customers, feeds.readings, feeds.steps, mode=mode, with_training=name == "machine_learning_curated"
+    )[name]
     publish_stage(Lake.from_session(spark), name, out)
     return out
 
@@ -103,7 +105,7 @@ def curate_all_zones_strict(spark: SparkSession, root: str) -> DataFrame:
 def customers_with_readings(spark: SparkSession, root: str) -> DataFrame:
     """Trusted customer records with at least one trusted reading, each record once."""
     feeds = landing_feeds(spark, root)
-    out = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="literal")
+    out = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="literal", with_training=False)
     return stages.customers_with_readings(out["customer_trusted"], out["accelerometer_trusted"])
 
 

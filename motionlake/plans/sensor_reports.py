@@ -380,9 +380,9 @@ def stage_counts(literal: dict[str, DataFrame], strict: dict[str, DataFrame]) ->
 # -- jobs over a folder of landing tables ------------------------------------
 
 
-def _strict(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _strict(spark: SparkSession, root: str, with_training: bool = False) -> dict[str, DataFrame]:
     feeds = landing_feeds(spark, root)
-    return stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="strict")
+    return stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="strict", with_training=with_training)
 
 
 def readings_before_consent(spark: SparkSession, root: str) -> DataFrame:
@@ -465,7 +465,7 @@ def device_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def device_session_features(spark: SparkSession, root: str) -> DataFrame:
     """Per session of a consenting owner's device, step and paired-motion summaries for modelling."""
-    return session_features(_strict(spark, root))
+    return session_features(_strict(spark, root, with_training=True))
 
 
 def device_association_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -495,8 +495,8 @@ def training_set_after_consent(spark: SparkSession, root: str) -> DataFrame:
 def training_set_mode_gap(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of each stage in the literal and the strict reading."""
     feeds = landing_feeds(spark, root)
-    literal = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="literal")
-    strict = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="strict")
+    literal = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="literal", with_training=False)
+    strict = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode="strict", with_training=False)
     return stage_counts(literal, strict)
 
 

@@ -142,19 +142,26 @@ def customers_with_readings(trusted: DataFrame, readings_trusted: DataFrame) ->
     return keep_matching(trusted, readings_trusted, "email", "user", dedupe_right=True).select(*CUSTOMER_COLUMNS)
 
 
-def run_stages(customers: DataFrame, readings: DataFrame, steps: DataFrame, *, mode: str) -> dict[str, DataFrame]:
-    """All five stages from the landing feeds, by output table name."""
+def run_stages(
+    customers: DataFrame, readings: DataFrame, steps: DataFrame, *, mode: str, with_training: bool = True
+) -> dict[str, DataFrame]:
+    """The stages from the landing feeds, by output table name.
+
+    ``with_training=False`` leaves out the training table, whose plan
+    construction already scans the steps for hot devices.
+    """
     trusted = customer_trusted(customers, mode=mode)
     readings_trusted = accelerometer_trusted(readings, trusted, mode=mode)
     curated = customers_curated(customers, readings, mode=mode)
     steps_trusted = step_trainer_trusted(steps, curated, mode=mode)
-    training = machine_learning_curated(
-        steps_trusted, readings_trusted, trusted if mode == "literal" else curated, mode=mode
-    )
-    return {
+    out = {
         "customer_trusted": trusted,
         "accelerometer_trusted": readings_trusted,
         "customers_curated": curated,
         "step_trainer_trusted": steps_trusted,
-        "machine_learning_curated": training,
     }
+    if with_training:
+        out["machine_learning_curated"] = machine_learning_curated(
+            steps_trusted, readings_trusted, trusted if mode == "literal" else curated, mode=mode
+        )
+    return out
