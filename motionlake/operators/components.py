@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.operators.joins import join_spreading_hot_keys
+
 
 def _normalized(edges: DataFrame) -> DataFrame:
     """Undirected edges as distinct (lo, hi) pairs without self-loops."""
@@ -34,7 +36,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     least = directed.groupBy("a").agg(F.min("b").alias("_m"))
     least = least.select("a", F.least("a", "_m").alias("m"))
     larger = directed.where(F.col("b") > F.col("a"))
-    return _normalized(larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+    # A hub node (a serial on very many records) has very many edges: spread it.
+    moved = join_spreading_hot_keys(larger, least, ["a"])
+    return _normalized(moved.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     directed = _both_ways(edges)
     smaller = directed.where(F.col("b") < F.col("a"))
     least = smaller.groupBy("a").agg(F.min("b").alias("m"))
-    moved = smaller.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = join_spreading_hot_keys(smaller, least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = least.select("a", F.col("m").alias("b"))
     return _normalized(moved.unionByName(own))
 

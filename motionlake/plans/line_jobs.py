@@ -155,7 +155,7 @@ def redeliveries(lines: DataFrame) -> DataFrame:
         F.col("file_path").alias("original_file_path"), "line_number", F.col("line").alias("_original_line")
     )
     matching = (
-        candidates.join(mine, "file_path")
+        join_spreading_hot_keys(mine, candidates, ["file_path"])
         .join(theirs, ["original_file_path", "line_number"])
         .where(F.col("line") == F.col("_original_line"))
         .groupBy("file_path", "original_file_path", "feed", "lines")
@@ -265,8 +265,8 @@ def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame) -> None:
         current = lake.table(table)
         if column not in current.columns:
             continue
-        keys = log.select(F.col(log_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        kept = current.join(keys, current[column] == F.col("_k"), "left_anti").checkpoint()
+        keys = log.select(F.col(log_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+        kept = join_spreading_hot_keys(current, keys, [column], "left_anti").checkpoint()
         lake.publish(kept, zone, table, fmt=fmt, partition_by=partitions)
 
 

@@ -198,7 +198,7 @@ def session_features(strict: dict[str, DataFrame]) -> DataFrame:
         "serialNumber", "sensorReadingTime", "session_start"
     )
     per_session = (
-        steps.join(points, ["serialNumber", "sensorReadingTime"])
+        join_spreading_hot_keys(steps, points, ["serialNumber", "sensorReadingTime"])
         .groupBy("serialNumber", "session_start")
         .agg(
             F.max("sensorReadingTime").alias("session_end"),
@@ -209,8 +209,7 @@ def session_features(strict: dict[str, DataFrame]) -> DataFrame:
     )
     magnitude = F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
     paired = (
-        strict["machine_learning_curated"]
-        .join(points, ["serialNumber", "sensorReadingTime"])
+        join_spreading_hot_keys(strict["machine_learning_curated"], points, ["serialNumber", "sensorReadingTime"])
         .groupBy("serialNumber", "session_start")
         .agg(F.count(F.lit(1)).alias("paired_rows"), F.avg(magnitude).alias("mean_magnitude"))
     )
@@ -268,7 +267,7 @@ def cross_pairs(steps: DataFrame, readings: DataFrame, customers: DataFrame) ->
         .distinct()
     )
     total = (
-        step_counts.join(per_time, "t")
+        join_spreading_hot_keys(step_counts, per_time, ["t"])
         .groupBy("serialNumber")
         .agg(F.sum(F.col("ns") * F.col("na")).alias("_all"))
     )
@@ -296,7 +295,7 @@ def alignment_coverage(strict: dict[str, DataFrame]) -> DataFrame:
         .distinct()
         .withColumn("_paired", F.lit(1))
     )
-    flagged = steps.join(matched, ["serialNumber", "sensorReadingTime"], "left")
+    flagged = join_spreading_hot_keys(steps, matched, ["serialNumber", "sensorReadingTime"], "left")
     return flagged.groupBy("serialNumber").agg(
         F.count(F.lit(1)).alias("step_readings"), F.count("_paired").alias("paired")
     )
@@ -342,7 +341,7 @@ def stage_counts(literal: dict[str, DataFrame], strict: dict[str, DataFrame]) ->
         motion = literal["accelerometer_trusted"].groupBy(F.col("timeStamp").alias("sensorReadingTime")).agg(
             F.count(F.lit(1)).alias("na")
         )
-        product = join_spreading_hot_keys(steps, owners, ["serialNumber"]).join(motion, "sensorReadingTime")
+        product = join_spreading_hot_keys(join_spreading_hot_keys(steps, owners, ["serialNumber"]), motion, ["sensorReadingTime"])
         return product.agg(F.coalesce(F.sum(F.col("ns") * F.col("nc") * F.col("na")), F.lit(0)).alias("n"))
 
     def strict_training() -> DataFrame:
