@@ -1,5 +1,7 @@
-"""Stages, audits and reports, each a function from DataFrames to a DataFrame.
+"""Stages, audits and reports.
 
-Modules ending in ``_jobs`` hold the runnable jobs that take
-``(spark, root)``, where ``root`` is a folder holding the landing tables.
+Each module holds functions from DataFrames to a DataFrame and, below them,
+runnable jobs that take ``(spark, root)``, where ``root`` is a folder holding
+the landing tables; most modules end with reference SQL (DuckDB dialect)
+stating what their jobs return, which the tests compare against.
 """
