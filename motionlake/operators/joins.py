@@ -13,6 +13,7 @@ only thing it broadcasts is its list of hot keys, capped in length.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,9 @@ def join_spreading_hot_keys(
     spark = big.sparkSession
     if hot_rows is None:
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    counted = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+    # NULL keys never match, so they are never salted.
+    present = big.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    counted = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
     hot = (
         counted.orderBy(F.col("_rows").desc())
         .limit(MAX_HOT_KEYS)
@@ -105,7 +108,10 @@ def join_spreading_hot_keys(
     )
     if not hot:
         return big.join(small, keys, how)
-    salts = F.broadcast(spark.createDataFrame(hot))
+    schema = T.StructType(
+        [T.StructField(k, big.schema[k].dataType) for k in keys] + [T.StructField("_salts", T.IntegerType())]
+    )
+    salts = F.broadcast(spark.createDataFrame([tuple(r) for r in hot], schema))
     big_salted = big.join(salts, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(

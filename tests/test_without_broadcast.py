@@ -109,7 +109,7 @@ def test_spreading_hot_keys_is_exact_for_every_join_type(spark):
     big = spark.range(3000).select(
         F.when(F.col("id") % 3 == 0, F.lit("h")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
         (F.col("id") % 7).alias("v"),
-    ).unionByName(spark.createDataFrame([(None, 1), ("h", 1), ("h", 1)], "k string, v long"))
+    ).unionByName(spark.createDataFrame([(None, 1), ("h", 1), ("h", 1)] + [(None, 2)] * 120, "k string, v long"))
     small = spark.createDataFrame(
         [("h", "x"), ("h", "y"), ("k1", "z"), ("k2", "w"), ("nobody", "q"), (None, "n")], "k string, s string"
     )
@@ -119,3 +119,17 @@ def test_spreading_hot_keys_is_exact_for_every_join_type(spark):
         assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect())), how
     plan = join_spreading_hot_keys(big, small, ["k"], hot_rows=50)._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
+
+
+def test_spreading_hot_keys_ignores_a_hot_null_key(spark):
+    from collections import Counter
+
+    from motionlake.operators.joins import join_spreading_hot_keys
+
+    # Made-up rows: the NULL key is the only key above the threshold.
+    big = spark.createDataFrame([(None, i) for i in range(200)] + [("a", 1), ("b", 2)], "k string, v long")
+    small = spark.createDataFrame([("a", "x"), (None, "n")], "k string, s string")
+    for how in ("inner", "left", "left_anti"):
+        salted = join_spreading_hot_keys(big, small, ["k"], how, hot_rows=50)
+        plain = big.join(small, ["k"], how)
+        assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
