@@ -50,3 +50,25 @@ def test_rerun_gives_same_tables(spark, sf0001):
     first = rows_of(jobs.curate_all_zones(spark, sf0001))
     second = rows_of(jobs.curate_all_zones(spark, sf0001))
     assert first == second
+
+
+@pytest.mark.parametrize("mode", ["literal", "strict"])
+def test_published_tables_equal_the_stages(spark, sf0001, mode):
+    """Stages chained through published tables (JSON for trusted customers) equal the direct computation."""
+    from collections import Counter
+
+    from motionlake.lake import Lake
+    from motionlake.plans import stages
+    from motionlake.plans.curation import curate, register_landing_files
+    from motionlake.sources.tables import landing_feeds
+
+    base = Lake.from_session(spark)
+    lake = Lake(spark, base.scratch(f"fidelity-{mode}"), f"fidelity_{mode}")
+    register_landing_files(lake, sf0001)
+    curate(lake, mode=mode)
+    feeds = landing_feeds(spark, sf0001)
+    direct = stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode=mode)
+    for name, df in direct.items():
+        published = lake.table(name).select(*df.columns)
+        assert published.schema == df.schema or [f.dataType for f in published.schema] == [f.dataType for f in df.schema]
+        assert Counter(map(tuple, published.collect())) == Counter(map(tuple, df.collect())), name
