@@ -6,7 +6,7 @@ Beyond", SoCC 2014) needs O(log^2 n) rounds however long the chains are,
 where plain minimum-label propagation needs as many rounds as the graph's
 diameter. Each round is two joins and two aggregations over the edge list;
 the edge list is checkpointed every round so the plan stays short, and the
-loop on the driver only reads one count per round.
+loop on the driver only reads one flag per round.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.operators.joins import join_spreading_hot_keys
+from motionlake.scratch import written
 
 
 def _normalized(edges: DataFrame) -> DataFrame:
@@ -32,52 +32,36 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the minimum of u's closed neighbourhood."""
-    directed = _both_ways(edges)
-    least = directed.groupBy("a").agg(F.min("b").alias("_m"))
-    least = least.select("a", F.least("a", "_m").alias("m"))
-    larger = directed.where(F.col("b") > F.col("a"))
-    # A hub node (a serial on very many records) has very many edges: spread it.
-    moved = join_spreading_hot_keys(larger, least, ["a"])
+    least = _both_ways(edges).groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least.select("a", F.least("a", "m").alias("m")), "a")
     return _normalized(moved.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the minimum of that set."""
-    directed = _both_ways(edges)
-    smaller = directed.where(F.col("b") < F.col("a"))
-    least = smaller.groupBy("a").agg(F.min("b").alias("m"))
-    moved = join_spreading_hot_keys(smaller, least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = least.select("a", F.col("m").alias("b"))
-    return _normalized(moved.unionByName(own))
+    least = edges.groupBy("b").agg(F.min("a").alias("m"))
+    moved = edges.join(least, "b").select("a", F.col("m").alias("b"))
+    return _normalized(moved.unionByName(least.select(F.col("b").alias("a"), F.col("m").alias("b"))))
 
 
 def _settled(edges: DataFrame) -> bool:
-    """True once every component is a star around its least node.
-
-    That holds when no edge's smaller end has a smaller neighbour and every
-    larger end has exactly one edge (one centre).
-    """
-    degree = edges.groupBy("b").agg(F.count(F.lit(1)).alias("n"))
-    if degree.where(F.col("n") > 1).limit(1).count():
-        return False
-    centres_with_parent = edges.join(degree.select(F.col("b").alias("a")), "a", "left_semi")
-    return centres_with_parent.limit(1).count() == 0
+    """True once every component is a star: each larger end has one edge and is nobody's centre."""
+    ends = edges.select(F.col("b").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        edges.select(F.col("a").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return roles.where((F.col("below") > 1) | ((F.col("below") == 1) & (F.col("above") == 1))).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the component's least node.
 
-    ``edges`` has string columns ``a`` and ``b``. Nodes without edges are not
-    returned; callers add them as their own components.
+    ``edges`` has columns ``a`` and ``b`` of one orderable type. Nodes without
+    edges are not returned; callers add them as their own components.
     """
-    current = _normalized(edges.select(F.col("a").cast("string"), F.col("b").cast("string")))
-    current = current.checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        if _settled(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    current = written(_normalized(edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())))
+    while not _settled(current):
+        current = written(_small_star(_large_star(current)))
     roots = current.select(F.col("a").alias("node"), F.col("a").alias("component"))
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return roots.unionByName(leaves).distinct()
