@@ -15,17 +15,21 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Texts whose ids a task hands on together.
+ROWS_AT_ONCE = 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -74,29 +78,51 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class _Encoder(dict):
-    """Ids of each pre-token; a whole entry of the vocabulary is its own id, others are merged."""
+    """Ids of each run of text between two spaces, including the space before it.
+
+    No match of the split pattern goes from another character into a space, so
+    a text whose spaces all stand alone can be cut before each of them.
+    """
 
     def __init__(self, tokens: list[bytes]):
         import regex
         import sentencepiece
 
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.has_wide_gap = regex.compile(r" \s|\s ").search
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
-        self.characters = {b: c for b, c in byte_characters().items()}
+        self.characters = byte_characters()
         self.merge = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens)).encode
+        self.words: dict[str, list[int]] = {}
+
+    def word(self, word: str) -> list[int]:
+        """A whole entry of the vocabulary is its own id; other pre-tokens are merged."""
+        ids = self.words.get(word)
+        if ids is None:
+            raw = word.encode()
+            rank = self.ranks.get(raw)
+            ids = [rank] if rank is not None else self.merge(raw.decode("latin-1").translate(self.characters))
+            if len(word) <= 64:
+                self.words[word] = ids
+        return ids
 
-    def __missing__(self, word: str) -> list[int]:
-        raw = word.encode()
-        rank = self.ranks.get(raw)
-        ids = [rank] if rank is not None else self.merge(raw.decode("latin-1").translate(self.characters))
-        if len(word) <= 64:
-            self[word] = ids
+    def __missing__(self, run: str) -> list[int]:
+        ids = [*chain.from_iterable(map(self.word, self.split(" " + run)))]
+        if len(run) <= 64:
+            self[run] = ids
         return ids
 
     def __call__(self, text: str | None) -> np.ndarray:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split(text or ""))), dtype=np.int32)
+        for remembered in (self, self.words):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
+        text = text or ""
+        if self.has_wide_gap(text):
+            parts = map(self.word, self.split(text))
+        else:
+            first, *runs = text.split(" ")
+            parts = chain(map(self.word, self.split(first)), map(self.__getitem__, runs))
+        return np.fromiter(chain.from_iterable(parts), dtype=np.int32)
 
 
 _encoders: dict[int, _Encoder] = {}
@@ -110,15 +136,35 @@ def _encoder(tokens: list[bytes]) -> _Encoder:
     return _encoders[id(tokens)]
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``df`` with the token ids of each whole text as an array of int."""
+def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """``df`` with the token ids of each whole text as an array of int.
+
+    ``decoded`` names a further column for the bytes that these ids stand for,
+    made in the same pass. Rows leave in small batches, so a task holds the
+    ids of few texts at a time.
+    """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    kept = df.drop(ids, decoded or ids)
+    schema = f"{ids} array<int>" + (f", {decoded} binary" if decoded else "")
+
+    def to_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(vocabulary.value)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[start : start + ROWS_AT_ONCE].copy()
+                part[ids] = pd.Series([*map(encoder, part[text])], index=part.index, dtype=object)
+                if decoded:
+                    part[decoded] = pd.Series([to_bytes(vocabulary.value, x) for x in part[ids]], index=part.index, dtype=object)
+                yield part[names]
+
+    out = StructType([*kept.schema, *StructType.fromDDL(schema)])
+    names = out.names
+    return kept.mapInPandas(to_ids, out)
 
-    @F.pandas_udf("array<int>")
-    def to_ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([*map(_encoder(vocabulary.value), texts)], dtype=object)
 
-    return df.withColumn(ids, to_ids(F.col(text)))
+def to_bytes(tokens: list[bytes], ids: Iterable[int]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -126,17 +172,16 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "
     vocabulary = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.pandas_udf("binary")
-    def to_bytes(arrays: pd.Series) -> pd.Series:
-        token = vocabulary.value.__getitem__
-        return pd.Series([b"" if a is None else b"".join(map(token, a.tolist())) for a in arrays], dtype=object)
+    def decoded(arrays: pd.Series) -> pd.Series:
+        return pd.Series([b"" if a is None else to_bytes(vocabulary.value, a) for a in arrays], dtype=object)
 
-    return df.withColumn(into, to_bytes(F.col(ids)))
+    return df.withColumn(into, decoded(F.col(ids)))
 
 
 def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: token count, a digest of the ids and a digest of the bytes decoded from them."""
-    tokens = encode(documents.select("doc_id", "text"), ranks_path).select("doc_id", "token_ids")
-    return decode(tokens, ranks_path).select(
+    tokens = encode(documents.select("doc_id", "text"), ranks_path, decoded="decoded")
+    return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
