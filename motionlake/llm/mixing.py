@@ -149,6 +149,32 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
     return full.drop("start").unionByName(placed.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken")))
 
 
+def repeat_as_taken(documents: DataFrame, **options) -> DataFrame:
+    """Each document as often as the mix takes it, its last turn cut where its source reaches the target.
+
+    Rows alike in ``doc_id``, ``source`` and text are taken together, as one of
+    them. ``n_chars`` follows the cut.
+    """
+    key = ["doc_id", "source", "text_hash"]
+    rows = documents.withColumn("_row", F.monotonically_increasing_id())
+    taken = mix(documents, **options).where("taken > 0").groupBy(*key, "size").agg(F.sum("taken").alias("_taken"))
+    taken = taken.select(F.struct(*key).alias("_key"), "size", "_taken")
+    firsts = rows.select(F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("_own"), "_row")
+    firsts = firsts.groupBy("_own").agg(F.min("_row").alias("_row"))
+    used = firsts.join(taken, F.col("_own").eqNullSafe(F.col("_key"))).select(
+        "_row", F.floor(F.col("_taken") / F.col("size")).alias("_turns"), (F.col("_taken") % F.col("size")).alias("_rest")
+    )
+    turns = F.sequence(F.lit(1), F.col("_turns") + F.when(F.col("_rest") > 0, 1).otherwise(0))
+    repeated = rows.join(written(used), "_row").withColumn("_turn", F.explode(turns))
+    with_gaps = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+    beginning = F.array_join(F.slice(with_gaps, F.lit(1), F.col("_rest").cast("int")), "")
+    is_cut = F.col("_turn") > F.col("_turns")
+    out = repeated.withColumn("text", F.when(is_cut, beginning).otherwise(F.col("text")))
+    if "n_chars" in documents.columns:
+        out = out.withColumn("n_chars", F.when(is_cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return out.select(*documents.columns)
+
+
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a 5 : 2 : 1 mix takes of each row of the ``documents`` table."""
     mixed = mix(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -97,12 +97,18 @@ def links(distinct_bits: DataFrame) -> DataFrame:
     )
 
 
+def components_of(marked: DataFrame) -> DataFrame:
+    """``(bits, component)`` for each fingerprint in ``marked``; linked ones share a component."""
+    known = written(marked.select("bits").distinct())
+    groups = connected_components(links(known)).withColumnRenamed("node", "bits")
+    return written(known.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits")))
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 3) -> DataFrame:
     """``(doc_id, bits, component_id)`` for every row; groups are named by their smallest ``doc_id``."""
     marked = written(fingerprints(documents.select("doc_id", "text"), words=words).select("doc_id", "bits"))
-    owners = written(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(links(owners.select("bits"))).withColumnRenamed("node", "bits")
-    grouped = owners.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    owners = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    grouped = written(owners.join(components_of(marked), "bits"))
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = written(grouped.join(names, "component").select("bits", "component_id"))
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")
