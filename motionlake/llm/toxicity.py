@@ -191,7 +191,8 @@ def score(df: DataFrame, model: Model, text: str = "text", into: str = "score")
     def probability(texts: pd.Series) -> pd.Series:
         base, *slopes = shared.value.curve
         x = np.array([*map(_matcher(shared.value).features, texts)]).reshape(-1, 2)
-        return pd.Series(1 / (1 + np.exp(np.clip(-(base + x @ np.array(slopes)), -700, 700))))
+        with np.errstate(over="ignore"):
+            return pd.Series(1 / (1 + np.exp(-(base + x @ np.array(slopes)))))
 
     return df.withColumn(into, probability(F.col(text)))
 
