@@ -1,10 +1,11 @@
 """Zone layout and catalog registration of published tables.
 
 A lake is a root URI with one folder per zone (``landing``, ``trusted``,
-``curated``) and one catalog database. Publishing a table writes it once,
-under ``<root>/<zone>/<name>/``, and registers it by name in the same write
-(``saveAsTable`` with an explicit path), so the result is readable both ways
-and no second copy is made.
+``curated``) and one catalog database. Publishing a table writes it once, to a
+new folder under ``<root>/<zone>/<name>/``, and points the table's name at that
+folder only when the write has succeeded. A failed write therefore leaves the
+old table as it was, readers of the old files are never disturbed, and runs at
+the same time don't meet. Old folders stay until someone removes them.
 
 The root comes from the session setting ``motionlake.lake.root`` when given;
 otherwise it is a ``motionlake`` folder under the session's warehouse
@@ -13,6 +14,8 @@ directory, the place Spark itself uses for managed tables.
 
 from __future__ import annotations
 
+import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,9 @@ ZONES = ("landing", "trusted", "curated")
 ROOT_SETTING = "motionlake.lake.root"
 DATABASE_SETTING = "motionlake.lake.database"
 
+# Table names change hands one at a time within a process.
+_NAMES = threading.RLock()
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
@@ -73,6 +79,14 @@ class Lake:
         """A fresh folder under the checkpoint root for one run of ``purpose``."""
         return f"{self.checkpoint_dir()}/{purpose}-{uuid.uuid4().hex}"
 
+    def latest(self, zone: str, name: str) -> str:
+        """The newest complete folder published for a table; the table's own folder if there is none."""
+        context = self.spark.sparkContext
+        base = context._jvm.org.apache.hadoop.fs.Path(self.path(zone, name))
+        files = base.getFileSystem(context._jsc.hadoopConfiguration())
+        found = files.globStatus(context._jvm.org.apache.hadoop.fs.Path(base, "run-*/_SUCCESS")) or []
+        return max((f.getPath().getParent().toString() for f in found), default=self.path(zone, name))
+
     # -- catalog ---------------------------------------------------------
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
@@ -110,7 +124,7 @@ class Lake:
 
         attached = []
         for name, (zone, fmt) in tables.items():
-            path = self.path(zone, name)
+            path = self.latest(zone, name)
             try:
                 self.spark.read.format(fmt).load(path).schema
             except AnalysisException:
@@ -151,6 +165,20 @@ class Lake:
                 return row[1]
         return None
 
+    def location(self, name: str) -> str:
+        """The folder that a published table's name stands for now."""
+        return self._location(name) or ""
+
+    def _point(self, name: str, path: str, fmt: str, schema: T.StructType, partition_by: list[str]) -> None:
+        """Let ``name`` stand for the files in ``path``."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        with _NAMES:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING {fmt}{parts} LOCATION '{path}'")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+
     # -- publishing ------------------------------------------------------
     def publish(
         self,
@@ -159,34 +187,35 @@ class Lake:
         name: str,
         fmt: str = "parquet",
         partition_by: tuple[str, ...] | list[str] = (),
-    ) -> str:
-        """Write ``df`` under its zone folder and register it by name, replacing earlier output.
+    ) -> DataFrame:
+        """Write ``df`` to a new folder of its zone, then point the table's name there.
 
-        Spark's commit protocol makes files visible only when the job
-        commits, so a failed write never exposes a partial table. Returns the
-        published location.
+        Returns a read of the files just written, which later publications of
+        the same name don't change.
         """
-        path = self.path(zone, name)
-        writer = df.write.format(fmt).mode("overwrite").option("path", path)
+        path = f"{self.path(zone, name)}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.format(fmt)
         if fmt == "json":
             writer = writer.option("ignoreNullFields", "false")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
-        return path
+        writer.save(path)
+        self._point(name, path, fmt, df.schema, list(partition_by))
+        return self.spark.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
     def publish_partitions(
         self, df: DataFrame, zone: str, name: str, partition_by: list[str], fmt: str = "parquet"
     ) -> str:
-        """Publish a partitioned table; rewriting some partitions replaces only those.
+        """Rewrite only the partitions that ``df`` holds; the first write creates the table.
 
-        The first write creates the table. Later writes go to the table's
-        folder with dynamic partition overwrite (a per-write option of the
-        file sources), so partitions absent from ``df`` are left alone.
+        Later writes go to the table's present folder with dynamic partition
+        overwrite (a per-write option of the file sources), so partitions
+        absent from ``df`` are left alone.
         """
         if not self.exists(name):
-            return self.publish(df, zone, name, fmt=fmt, partition_by=partition_by)
-        path = self.path(zone, name)
+            self.publish(df, zone, name, fmt=fmt, partition_by=partition_by)
+            return self.location(name)
+        path = self.location(name)
         columns = self.table(name).columns
         (
             df.select(*columns)

@@ -43,13 +43,9 @@ class LatestMerge:
         self.target_format = target_format
 
     def _write(self, current: DataFrame) -> DataFrame:
-        # The new state is checkpointed before the old one is overwritten,
-        # since it is computed from the old state's files.
-        current = current.checkpoint()
-        self.lake.publish(current, self.zone, self.state)
-        published = current.where(self.keep())
-        self.lake.publish(published, self.zone, self.target, fmt=self.target_format)
-        return published
+        # The new state has files of its own; those of the old one, which it is computed from, stay.
+        current = self.lake.publish(current, self.zone, self.state)
+        return self.lake.publish(current.where(self.keep()), self.zone, self.target, fmt=self.target_format)
 
     def initialize(self, records: DataFrame) -> DataFrame:
         """Replace the state with the latest record per key of ``records``."""

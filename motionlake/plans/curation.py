@@ -1,9 +1,8 @@
 """Running the five stages against a lake: landing tables in, published tables out.
 
-``curate`` runs the stages in order. Each stage reads the published output
-of the stage before it by catalog name, so the lake, not driver memory,
-carries data between stages, and a rerun on the same input replaces every
-table with the same rows.
+``publish_stages`` runs the stages in order. Each stage reads the files that the
+stages before it wrote in the same run, so runs at the same time, of either
+mode, don't mix, and a rerun on the same input publishes the same rows.
 """
 
 from __future__ import annotations
@@ -35,15 +34,17 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def publish_stage(lake: Lake, name: str, df: DataFrame) -> str:
+def publish_stage(lake: Lake, name: str, df: DataFrame) -> DataFrame:
     zone, fmt = PUBLISHED[name]
     return lake.publish(df, zone, name, fmt=fmt)
 
 
-def register_landing_files(lake: Lake, root: str) -> None:
-    """Point the three landing table names at ``<root>/<name>.parquet``."""
-    for name in LANDING_TABLES:
-        lake.register_files(name, f"{root.rstrip('/')}/{name}.parquet", "parquet")
+def register_landing_files(lake: Lake, root: str) -> dict[str, DataFrame]:
+    """Point the three landing table names at ``<root>/<name>.parquet``; returns reads of these files."""
+    paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in LANDING_TABLES}
+    for name, path in paths.items():
+        lake.register_files(name, path, "parquet")
+    return {name: lake.spark.read.parquet(path) for name, path in paths.items()}
 
 
 # Column of each stage output naming the person or device, and the purge-log column it matches.
@@ -69,59 +70,52 @@ def without_purged(lake: Lake, name: str, df: DataFrame) -> DataFrame:
     return join_spreading_hot_keys(df, keys, [column], "left_anti")
 
 
-def curate(lake: Lake, *, mode: str, honour_purges: bool = False) -> DataFrame:
-    """Run the five stages over the registered landing tables and publish each.
-
-    Returns ``(zone, table_name, row_count)`` for the three landing tables and
-    the five published ones. The eight counts are computed once, after the
-    last stage, and returned as a small local table so that the report does
-    not change if the tables are republished later.
+def publish_stages(
+    lake: Lake, landing: dict[str, DataFrame], *, mode: str, honour_purges: bool = False
+) -> dict[str, DataFrame]:
+    """Run the five stages over the landing tables and publish each; returns reads of the files written.
 
     With ``honour_purges`` every stage also drops the people and devices
     recorded in the purge log, so re-curating from landing data does not
     restore anyone whose consent was withdrawn.
     """
-    t = lake.table
-    if honour_purges:
-        def publish(name: str, df: DataFrame) -> str:
-            return publish_stage(lake, name, without_purged(lake, name, df))
-    else:
-        def publish(name: str, df: DataFrame) -> str:
-            return publish_stage(lake, name, df)
-
-    publish("customer_trusted", stages.customer_trusted(t("customer_landing"), mode=mode))
-    publish(
-        "accelerometer_trusted",
-        stages.accelerometer_trusted(t("accelerometer_landing"), t("customer_trusted"), mode=mode),
-    )
-    publish(
-        "customers_curated",
-        stages.customers_curated(t("customer_landing"), t("accelerometer_trusted"), mode=mode),
-    )
-    publish(
-        "step_trainer_trusted",
-        stages.step_trainer_trusted(t("step_trainer_landing"), t("customers_curated"), mode=mode),
-    )
-    owners_table = "customer_trusted" if mode == "literal" else "customers_curated"
+    out: dict[str, DataFrame] = {}
+
+    def publish(name: str, df: DataFrame) -> None:
+        out[name] = publish_stage(lake, name, without_purged(lake, name, df) if honour_purges else df)
+
+    customers, readings, steps = (landing[name] for name in LANDING_TABLES)
+    publish("customer_trusted", stages.customer_trusted(customers, mode=mode))
+    publish("accelerometer_trusted", stages.accelerometer_trusted(readings, out["customer_trusted"], mode=mode))
+    publish("customers_curated", stages.customers_curated(customers, out["accelerometer_trusted"], mode=mode))
+    publish("step_trainer_trusted", stages.step_trainer_trusted(steps, out["customers_curated"], mode=mode))
+    owners = out["customer_trusted" if mode == "literal" else "customers_curated"]
     publish(
         "machine_learning_curated",
-        stages.machine_learning_curated(
-            t("step_trainer_trusted"), t("accelerometer_trusted"), t(owners_table), mode=mode
-        ),
+        stages.machine_learning_curated(out["step_trainer_trusted"], out["accelerometer_trusted"], owners, mode=mode),
     )
-    return zone_counts(lake)
+    return out
+
+
+def curate(
+    lake: Lake, *, mode: str, honour_purges: bool = False, landing: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Publish the five stages and report ``(zone, table_name, row_count)`` for them and the landing tables.
+
+    ``landing`` defaults to the registered landing tables.
+    """
+    landing = landing or {name: lake.table(name) for name in LANDING_TABLES}
+    return zone_counts(lake, landing | publish_stages(lake, landing, mode=mode, honour_purges=honour_purges))
 
 
-def zone_counts(lake: Lake) -> DataFrame:
+def zone_counts(lake: Lake, tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts of the eight zone tables, as a small local DataFrame."""
     entries = [("landing", name) for name in LANDING_TABLES] + [
         (zone, name) for name, (zone, _) in PUBLISHED.items()
     ]
     counted = None
-    for zone, name in entries:
-        one = lake.table(name).selectExpr(f"'{zone}' AS zone", f"'{name}' AS table_name", "1 AS one")
+    for _, name in entries:
+        one = tables[name].selectExpr(f"'{name}' AS table_name")
         counted = one if counted is None else counted.unionByName(one)
-    rows = counted.groupBy("zone", "table_name").count().collect()
-    by_name = {r["table_name"]: (r["zone"], r["table_name"], r["count"]) for r in rows}
-    ordered = [by_name.get(name, (zone, name, 0)) for zone, name in entries]
-    return lake.spark.createDataFrame(ordered, COUNTS_SCHEMA)
+    found = {r["table_name"]: r["count"] for r in counted.groupBy("table_name").count().collect()}
+    return lake.spark.createDataFrame([(zone, name, found.get(name, 0)) for zone, name in entries], COUNTS_SCHEMA)

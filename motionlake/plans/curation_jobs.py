@@ -4,10 +4,8 @@ Each job takes ``(spark, root)``: ``root`` holds ``customer_landing``,
 ``accelerometer_landing`` and ``step_trainer_landing`` as Parquet, the feeds
 as read with their declared schemas. A job computes its stage, publishes it
 under its zone folder and by name in the session's lake
-(:meth:`motionlake.lake.Lake.from_session`), and returns the stage's
-DataFrame. The returned frame is the computed result, not a read of the
-published folder, so a later job that republishes the same table name does
-not change it.
+(:meth:`motionlake.lake.Lake.from_session`), and returns a read of the files
+just written, which a later job that publishes the same name leaves alone.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.lake import Lake
 from motionlake.plans import stages
-from motionlake.plans.curation import curate, publish_stage, register_landing_files
+from motionlake.plans.curation import curate, publish_stage, publish_stages, register_landing_files
 from motionlake.sources.tables import landing_feeds
 
 
@@ -25,8 +23,7 @@ def _stage(spark: SparkSession, root: str, name: str, mode: str) -> DataFrame:
     out = stages.run_stages(
         feeds.customers, feeds.readings, feeds.steps, mode=mode, with_training=name == "machine_learning_curated"
     )[name]
-    publish_stage(Lake.from_session(spark), name, out)
-    return out
+    return publish_stage(Lake.from_session(spark), name, out)
 
 
 def customer_trusted(spark: SparkSession, root: str) -> DataFrame:
@@ -70,12 +67,9 @@ def step_trainer_trusted_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, root: str, mode: str) -> DataFrame:
-    """Publish all five stages, the training table built from the published inputs by name."""
+    """Publish all five stages and return the training table."""
     lake = Lake.from_session(spark)
-    register_landing_files(lake, root)
-    curate(lake, mode=mode)
-    feeds = landing_feeds(spark, root)
-    return stages.run_stages(feeds.customers, feeds.readings, feeds.steps, mode=mode)["machine_learning_curated"]
+    return publish_stages(lake, register_landing_files(lake, root), mode=mode)["machine_learning_curated"]
 
 
 def machine_learning_curated(spark: SparkSession, root: str) -> DataFrame:
@@ -91,15 +85,13 @@ def training_set_strict(spark: SparkSession, root: str) -> DataFrame:
 def curate_all_zones(spark: SparkSession, root: str) -> DataFrame:
     """Run the five literal stages in order, publish each, report eight row counts."""
     lake = Lake.from_session(spark)
-    register_landing_files(lake, root)
-    return curate(lake, mode="literal")
+    return curate(lake, mode="literal", landing=register_landing_files(lake, root))
 
 
 def curate_all_zones_strict(spark: SparkSession, root: str) -> DataFrame:
     """Run the five strict stages in order, publish each, report eight row counts."""
     lake = Lake.from_session(spark)
-    register_landing_files(lake, root)
-    return curate(lake, mode="strict")
+    return curate(lake, mode="strict", landing=register_landing_files(lake, root))
 
 
 def customers_with_readings(spark: SparkSession, root: str) -> DataFrame:

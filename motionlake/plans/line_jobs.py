@@ -20,6 +20,7 @@ from motionlake.operators.merge import LatestMerge
 from motionlake.plans.curation import PURGE_LOG
 from motionlake.plans.customer_reports import VERSION_ORDER, latest_customers
 from motionlake.schemas import ACCELEROMETER, CONSENT, CUSTOMER, CUSTOMER_COLUMNS, EVENT_TIME, FEEDS, STEP_TRAINER
+from motionlake.scratch import written
 from motionlake.sources.json_lines import (
     any_type_mismatch,
     is_blank,
@@ -75,7 +76,7 @@ def publish_quarantine(lake: Lake, lines: DataFrame) -> DataFrame:
     The lines are classified once and checkpointed; the four tables and the
     returned ``(file_path, line_number, feed, status)`` rows all read that.
     """
-    classified = classify(lines).checkpoint()
+    classified = written(classify(lines))
     for feed, (table, schema) in FEEDS.items():
         ok = classified.where((F.col("feed") == feed) & (F.col("status") == "ok"))
         lake.publish(ok.select(*typed_columns(schema)), "landing", table)
@@ -249,15 +250,14 @@ def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame) -> None:
 
     ``purged`` has ``email`` and ``withdrawn_at``; ``devices`` has ``email``
     and ``serialNumber``. The log is appended to and re-applied in full, so
-    rerunning a purge never restores anyone. Each rewritten table is
-    checkpointed before it replaces the files it was read from.
+    rerunning a purge never restores anyone.
     """
     entries = purged.select("email", "withdrawn_at").join(devices, "email", "left").select(
         "email", "withdrawn_at", "serialNumber"
     )
     if lake.exists(PURGE_LOG):
         entries = lake.table(PURGE_LOG).unionByName(entries)
-    lake.publish(entries.distinct().checkpoint(), "curated", PURGE_LOG)
+    lake.publish(entries.distinct(), "curated", PURGE_LOG)
     log = lake.table(PURGE_LOG)
     for table, (zone, fmt, partitions, column, log_column) in PURGE_TARGETS.items():
         if not lake.exists(table):
@@ -266,7 +266,7 @@ def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame) -> None:
         if column not in current.columns:
             continue
         keys = log.select(F.col(log_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-        kept = join_spreading_hot_keys(current, keys, [column], "left_anti").checkpoint()
+        kept = join_spreading_hot_keys(current, keys, [column], "left_anti")
         lake.publish(kept, zone, table, fmt=fmt, partition_by=partitions)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from motionlake.lake import Lake
-from motionlake.plans.curation import curate, register_landing_files
+from motionlake.plans.curation import publish_stages, register_landing_files
 from motionlake.schemas import FEEDS
 
 COUNTS_SCHEMA = T.StructType(
@@ -46,15 +46,15 @@ def register_landing_tables(lake: Lake, folders: Mapping[str, str]) -> DataFrame
 DAILY_FUNNEL_SQL = """
 WITH landing AS (
   SELECT date_from_unix_date(CAST(floor(timeStamp / 86400000) AS INT)) AS day, count(*) AS landing_readings
-  FROM accelerometer_landing WHERE timeStamp IS NOT NULL GROUP BY 1),
+  FROM {accelerometer_landing} WHERE timeStamp IS NOT NULL GROUP BY 1),
 trusted AS (
   SELECT date_from_unix_date(CAST(floor(timeStamp / 86400000) AS INT)) AS day, count(*) AS trusted_readings,
          count(DISTINCT user) AS trusted_users
-  FROM accelerometer_trusted WHERE timeStamp IS NOT NULL GROUP BY 1),
+  FROM {accelerometer_trusted} WHERE timeStamp IS NOT NULL GROUP BY 1),
 training AS (
   SELECT date_from_unix_date(CAST(floor(sensorReadingTime / 86400000) AS INT)) AS day, count(*) AS training_rows,
          count(DISTINCT serialNumber) AS training_devices
-  FROM machine_learning_curated GROUP BY 1)
+  FROM {machine_learning_curated} GROUP BY 1)
 SELECT l.day, l.landing_readings, coalesce(t.trusted_readings, 0) AS trusted_readings,
        coalesce(t.trusted_users, 0) AS trusted_users, coalesce(m.training_rows, 0) AS training_rows,
        coalesce(m.training_devices, 0) AS training_devices
@@ -65,6 +65,6 @@ FROM landing l LEFT JOIN trusted t USING (day) LEFT JOIN training m USING (day)
 def landing_sql_query(spark: SparkSession, root: str) -> DataFrame:
     """Publish the strict zones over the landing tables, then run the daily funnel SQL on the catalog."""
     lake = Lake.from_session(spark)
-    register_landing_files(lake, root)
-    curate(lake, mode="strict")
-    return lake.sql(DAILY_FUNNEL_SQL)
+    landing = register_landing_files(lake, root)
+    tables = landing | publish_stages(lake, landing, mode="strict")
+    return spark.sql(DAILY_FUNNEL_SQL, **{n: tables[n] for n in ("accelerometer_landing", "accelerometer_trusted", "machine_learning_curated")})

@@ -394,8 +394,7 @@ def accelerometer_trusted_after_consent(spark: SparkSession, root: str) -> DataF
     """Readings at or after a positive consent date of their user; published to the trusted zone."""
     feeds = landing_feeds(spark, root)
     out = readings_after_consent(feeds.readings, feeds.customers)
-    Lake.from_session(spark).publish(out, "trusted", "accelerometer_trusted_after_consent")
-    return out
+    return Lake.from_session(spark).publish(out, "trusted", "accelerometer_trusted_after_consent")
 
 
 def orphan_accelerometer_users(spark: SparkSession, root: str) -> DataFrame:
@@ -418,15 +417,13 @@ def motion_magnitude_by_user(spark: SparkSession, root: str) -> DataFrame:
 def accelerometer_distinct_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings with exact repeats removed; published to the trusted zone."""
     out = landing_feeds(spark, root).readings.distinct()
-    Lake.from_session(spark).publish(out, "trusted", "accelerometer_distinct_readings")
-    return out
+    return Lake.from_session(spark).publish(out, "trusted", "accelerometer_distinct_readings")
 
 
 def accelerometer_trusted_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Strict trusted readings with their UTC reading day, published one folder per day."""
     out = _strict(spark, root)["accelerometer_trusted"].withColumn("reading_date", utc_date("timeStamp"))
-    Lake.from_session(spark).publish_partitions(out, "trusted", "accelerometer_trusted_by_day", ["reading_date"])
-    return out
+    return Lake.from_session(spark).publish(out, "trusted", "accelerometer_trusted_by_day", partition_by=["reading_date"])
 
 
 def hourly_reading_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -487,8 +484,7 @@ def device_alignment_coverage(spark: SparkSession, root: str) -> DataFrame:
 def training_set_after_consent(spark: SparkSession, root: str) -> DataFrame:
     """Strict training table limited to readings at or after consent; published to the curated zone."""
     out = training_after_consent(_strict(spark, root))
-    Lake.from_session(spark).publish(out, "curated", "training_set_after_consent")
-    return out
+    return Lake.from_session(spark).publish(out, "curated", "training_set_after_consent")
 
 
 def training_set_mode_gap(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,8 @@ def test_published_tables_readable_by_name_and_path(spark, sf0001):
     for name, zone in [("customer_trusted", "trusted"), ("machine_learning_curated", "curated")]:
         by_name = lake.table(name).count()
         fmt = "json" if name == "customer_trusted" else "parquet"
-        by_path = spark.read.format(fmt).load(lake.path(zone, name)).count()
+        by_path = spark.read.format(fmt).load(lake.location(name)).count()
+        assert f"/{zone}/{name}/" in lake.location(name)
         assert by_name == by_path
 
 
@@ -72,3 +73,24 @@ def test_published_tables_equal_the_stages(spark, sf0001, mode):
         published = lake.table(name).select(*df.columns)
         assert published.schema == df.schema or [f.dataType for f in published.schema] == [f.dataType for f in df.schema]
         assert Counter(map(tuple, published.collect())) == Counter(map(tuple, df.collect())), name
+
+
+def test_both_modes_at_the_same_time(spark, sf0001):
+    """Literal and strict runs share table names but never each other's rows."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    runs = [jobs.curate_all_zones, jobs.curate_all_zones_strict, jobs.machine_learning_curated, jobs.training_set_strict] * 2
+    alone = [rows_of(run(spark, sf0001)) for run in runs[:4]]
+    with ThreadPoolExecutor(4) as pool:
+        together = [*pool.map(lambda run: rows_of(run(spark, sf0001)), runs)]
+    assert together == alone * 2
+
+
+def test_failed_write_keeps_the_old_table(spark, sf0001):
+    from motionlake.lake import Lake
+
+    lake = Lake.from_session(spark)
+    lake.publish(spark.range(5), "trusted", "kept_table")
+    with pytest.raises(Exception, match="made up"):
+        lake.publish(spark.range(3).selectExpr("CASE WHEN id < 9 THEN raise_error('made up') ELSE id END AS id"), "trusted", "kept_table")
+    assert lake.table("kept_table").count() == 5
