@@ -43,6 +43,7 @@ FREQUENT_WORDS = 200_000
 #: Stands after the last letter of a word; no word holds it.
 WORD_END = b"\n"
 _BASE = np.uint64(0x100000001B3)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Lattice:
@@ -57,6 +58,10 @@ class Lattice:
         for length, rows in by_length.items():
             hashes, ids = zip(*sorted(rows))
             self.tables[length] = np.array(hashes, np.uint64), np.array(ids), scores[np.array(ids)]
+        # Most substrings are no piece; one look at the top bits of their hash tells.
+        self.maybe = np.zeros(1 << 22, bool)
+        for hashes, _, _ in self.tables.values():
+            self.maybe[(hashes * _SPREAD) >> np.uint64(42)] = True
 
     @staticmethod
     def _hash(piece: bytes) -> int:
@@ -66,7 +71,7 @@ class Lattice:
         return value
 
     def _groups(self, words: list[bytes]):
-        """Words of one length together: their places, and for each piece length the ids and scores that fit."""
+        """Words of one length together: their places, and for each piece length the scores that fit and where."""
         places = defaultdict(list)
         for i, word in enumerate(words):
             places[len(word)].append(i)
@@ -77,8 +82,13 @@ class Lattice:
                 hashes = hashes[:, : n - length + 1] * _BASE + letters[:, length - 1 :]
                 if length in self.tables:
                     table, ids, scores = self.tables[length]
-                    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-                    fits[length] = ids[at], np.where(table[at] == hashes, scores[at], -np.inf)
+                    row, column = np.nonzero(self.maybe[(hashes * _SPREAD) >> np.uint64(42)])
+                    looked = hashes[row, column]
+                    at = np.minimum(np.searchsorted(table, looked), len(table) - 1)
+                    hit = table[at] == looked
+                    own_scores = np.full(hashes.shape, -np.inf)
+                    own_scores[row[hit], column[hit]] = scores[at[hit]]
+                    fits[length] = own_scores, (row[hit], column[hit], ids[at[hit]])
             yield np.array(own), n, fits
 
     @staticmethod
@@ -92,7 +102,7 @@ class Lattice:
         alpha = np.full((count, n + 1), -np.inf)
         alpha[:, 0] = 0
         for end in range(1, n + 1):
-            alpha[:, end] = self._sum([alpha[:, end - k] + s[:, end - k] for k, (_, s) in fits.items() if k <= end])
+            alpha[:, end] = self._sum([alpha[:, end - k] + s[:, end - k] for k, (s, _) in fits.items() if k <= end])
         return alpha
 
     def log_probability(self, words: list[bytes]) -> np.ndarray:
@@ -110,10 +120,10 @@ class Lattice:
             beta = np.full_like(alpha, -np.inf)
             beta[:, n] = 0
             for start in range(n - 1, -1, -1):
-                beta[:, start] = self._sum([beta[:, start + k] + s[:, start] for k, (_, s) in fits.items() if start + k <= n])
-            for k, (ids, scores) in fits.items():
-                share = np.exp(alpha[:, : n - k + 1] + scores + beta[:, k:] - alpha[:, n :]) * times[own][:, None]
-                total += np.bincount(ids.ravel(), share.ravel(), self.size)
+                beta[:, start] = self._sum([beta[:, start + k] + s[:, start] for k, (s, _) in fits.items() if start + k <= n])
+            for k, (scores, (row, start, ids)) in fits.items():
+                share = np.exp(alpha[row, start] + scores[row, start] + beta[row, start + k] - alpha[row, n])
+                np.add.at(total, ids, share * times[own][row])
         return total
 
 
