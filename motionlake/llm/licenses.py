@@ -55,13 +55,20 @@ def notices(lines: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, leas
     weights = wanted.select("term").distinct().join(found, "term", "left").select(
         "term", F.log(1 + total / F.greatest(F.coalesce("df", F.lit(1)), F.lit(1))).alias("idf")
     )
-    weights = F.broadcast(stored(weights))  # as many rows as the templates have terms
+    weights = stored(weights)  # as many rows as the templates have terms
+    idf = F.create_map(*[F.lit(x) for r in weights.collect() for x in r])
+    weights = F.broadcast(weights)
     vectors = wanted.join(weights, "term").withColumn("wanted", F.col("wanted_tf") * F.col("idf"))
     norms = vectors.groupBy("licence").agg(F.sqrt(F.sum(F.col("wanted") ** 2)).alias("norm"))
     vectors = F.broadcast(stored(vectors.join(norms, "licence").select("licence", "term", "wanted", "norm")))
 
-    # A line without any two template terms, or one that is all of a line, is far from all templates.
-    close = known.where((F.size("known") >= 2) | (F.size("known") == F.size(_terms(F.col("line"))))).where(F.size("known") > 0)
+    # The cosine can't exceed the share of template terms in a line's length, with each other term counted once.
+    terms = _terms(F.col("line"))
+    times = lambda term: F.size(F.filter("terms", lambda x: x == term))
+    known = known.where(F.size("known") > 0).withColumn("terms", terms)
+    inside = F.aggregate("known", F.lit(0.0), lambda s, t: s + (times(t) * idf[t]) ** 2)
+    outside = (F.size(F.array_distinct("terms")) - F.size("known")) * rarest**2
+    close = known.where(inside * (1 - least_cosine**2) >= outside * least_cosine**2 * (1 - 1e-9)).drop("terms")
     close = close.withColumn("at", F.monotonically_increasing_id())
     counted = close.select("row", "at", F.explode(_terms(F.col("line"))).alias("term")).groupBy("row", "at", "term").agg(F.count(F.lit(1)).alias("tf"))
     weighed = counted.join(weights, "term", "left").withColumn("own", F.col("tf") * F.coalesce("idf", rarest))
