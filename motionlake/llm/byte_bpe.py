@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 #: Texts whose ids a task hands on together.
 ROWS_AT_ONCE = 256
 
