@@ -61,7 +61,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 STAGES = [
     ("toxicity", reject_toxic),
     ("simhash near-dedup", drop_near_copies),
-    ("suffix-array dedup", cut_repeats),
+    ("long repeats", cut_repeats),
     ("source mixing", mix_sources),
     ("byte-level BPE", encode_tokens),
 ]
