@@ -111,10 +111,11 @@ def motion_magnitude(readings: DataFrame) -> DataFrame:
 
 
 def hourly_volume(readings: DataFrame, steps: DataFrame) -> DataFrame:
-    phone = readings.where(F.col("timeStamp").isNotNull() & F.col("user").isNotNull()).select(
+    """Readings with a time per feed and hour; those that name no device count as readings only."""
+    phone = readings.where(F.col("timeStamp").isNotNull()).select(
         F.lit("accelerometer").alias("feed"), hour_start("timeStamp").alias("hour_start"), F.col("user").alias("device")
     )
-    device = steps.where(F.col("sensorReadingTime").isNotNull() & F.col("serialNumber").isNotNull()).select(
+    device = steps.where(F.col("sensorReadingTime").isNotNull()).select(
         F.lit("step_trainer").alias("feed"),
         hour_start("sensorReadingTime").alias("hour_start"),
         F.col("serialNumber").alias("device"),
@@ -560,11 +561,11 @@ FROM ({ACCELEROMETER_TRUSTED_STRICT_SQL}) a
 HOURLY_READING_VOLUME_SQL = """
 SELECT 'accelerometer' AS feed, timeStamp - ((timeStamp % 3600000) + 3600000) % 3600000 AS hour_start,
        count(*) AS readings, count(DISTINCT user) AS devices
-FROM accelerometer_landing WHERE timeStamp IS NOT NULL AND user IS NOT NULL GROUP BY 1, 2
+FROM accelerometer_landing WHERE timeStamp IS NOT NULL GROUP BY 1, 2
 UNION ALL
 SELECT 'step_trainer', sensorReadingTime - ((sensorReadingTime % 3600000) + 3600000) % 3600000,
        count(*), count(DISTINCT serialNumber)
-FROM step_trainer_landing WHERE sensorReadingTime IS NOT NULL AND serialNumber IS NOT NULL GROUP BY 1, 2
+FROM step_trainer_landing WHERE sensorReadingTime IS NOT NULL GROUP BY 1, 2
 """
 
 UNREGISTERED_DEVICE_READINGS_SQL = """

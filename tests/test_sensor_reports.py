@@ -113,3 +113,13 @@ def test_by_day_rewrite_replaces_only_its_days(spark, sf0001):
     assert after.where(F.col("reading_date") == days[0]).count() == 1
     kept = full.where((F.col("reading_date") != days[0]) | F.col("reading_date").isNull()).count()
     assert after.where((F.col("reading_date") != days[0]) | F.col("reading_date").isNull()).count() == kept
+
+
+def test_hourly_volume_counts_readings_without_a_device(spark):
+    from motionlake.plans.sensor_reports import hourly_volume
+
+    readings = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), (None, 3_600_000), ("b", None)], "user string, timeStamp long")
+    steps = spark.createDataFrame([(5, "s"), (6, None)], "sensorReadingTime long, serialNumber string")
+    assert sorted(tuple(r) for r in hourly_volume(readings, steps).collect()) == [
+        ("accelerometer", 0, 3, 1), ("accelerometer", 3_600_000, 1, 0), ("step_trainer", 0, 2, 1)
+    ]
