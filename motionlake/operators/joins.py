@@ -5,9 +5,8 @@ them forces a broadcast of a data-sized side: the dimension sides
 (customers, owners) grow with the data, so the strategy is left to adaptive
 execution, which broadcasts a side only once its measured size is under the
 threshold and otherwise sort-merges, splitting skewed partitions of hot
-keys. Where a unique-key side comes out of an aggregation, which stops that
-splitting, :func:`join_spreading_hot_keys` salts the hot keys itself; the
-only thing it broadcasts is its list of hot keys, capped in length.
+keys. A side that comes out of an aggregation would stop that splitting;
+:func:`join_splitting_hot_keys` keeps it possible.
 """
 
 from __future__ import annotations
@@ -64,72 +63,28 @@ def drop_matching(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return left.where(F.col(left_key).isNotNull()).join(keys, left[left_key] == keys["_key"], "left_anti")
 
 
-HOT_ROWS_SETTING = "motionlake.skew.hotRows"
-DEFAULT_HOT_ROWS = 2_000_000
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 512
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large table to a side that comes out of an aggregation, so that hot keys can be split.
 
+    Adaptive execution splits a skewed partition only where both inputs
+    reach the join through shuffles made for that join, and only where no
+    later step relies on the join's partitioning. An aggregation by the key
+    would pass its own partitioning on, and a later aggregation would reuse
+    the join's. Comparing the keys as one struct keeps these shuffles apart:
+    both sides are dealt out for the join alone, and a later aggregation
+    combines its rows before it shuffles them. NULL keys never match.
 
-def join_spreading_hot_keys(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    hot_rows: int | None = None,
-) -> DataFrame:
-    """Join a large table to a side with few rows per key, spreading hot keys.
-
-    Adaptive execution cannot split a skewed partition when the small side
-    reaches the join through an aggregation, which is how unique-key sides
-    (first consent per e-mail, owners per device) are built. Here the big
-    side's keys are counted first (a partial aggregation of the key columns
-    only); keys with more than ``hot_rows`` rows, at most ``MAX_HOT_KEYS`` of
-    them and so of bounded size, are broadcast with a salt count. A hot key's
-    rows are spread over its salts and only that key's small-side row is
-    replicated once per salt; other keys take salt 0. Keys beyond the cap
-    simply join unsalted, so the result is exact either way. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti`` with ``big`` on the
-    left; ``hot_rows`` defaults to the session setting
-    ``motionlake.skew.hotRows``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` with
+    ``big`` on the left. Columns are those of ``big``, then the others of
+    ``small``.
     """
-    keys = list(keys)
-    spark = big.sparkSession
-    if hot_rows is None:
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    # NULL keys never match, so they are never salted.
-    present = big.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    counted = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
-    hot = (
-        counted.orderBy(F.col("_rows").desc())
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / hot_rows), F.lit(MAX_SALTS)).cast("int").alias("_salts"))
-        .collect()
-    )
-    if not hot:
-        return big.join(small, keys, how)
-    schema = T.StructType(
-        [T.StructField(k, big.schema[k].dataType) for k in keys] + [T.StructField("_salts", T.IntegerType())]
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    other = small.where(present).select(
+        F.struct(*keys).alias("_small_key"), *[c for c in small.columns if c not in keys]
     )
-    salts = F.broadcast(spark.createDataFrame([tuple(r) for r in hot], schema))
-    big_salted = big.join(salts, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.monotonically_increasing_id(), F.col("_salts").cast("long")).cast("int")
-        ),
-    ).drop("_salts")
-    small_salted = small.join(salts, keys, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-            F.sequence(F.lit(0), F.col("_salts") - 1)
-        )),
-    ).drop("_salts")
-    return big_salted.join(small_salted, keys + ["_salt"], how).drop("_salt")
-
-
-def align_on_time(left: DataFrame, right: DataFrame, left_time: str, right_time: str) -> DataFrame:
-    """Pairs of rows with exactly equal times: many-to-many, no tolerance, no person key."""
-    return left.join(right, left[left_time] == right[right_time], "inner")
+    if how in ("inner", "left_semi"):
+        big = big.where(present)
+    return big.join(other, F.struct(*[big[k] for k in keys]) == other["_small_key"], how).drop("_small_key")
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -139,14 +94,6 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return out.select(*order)
 
 
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pick and order columns; never computes or renames."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns {missing}; have {df.columns}")
-    return df.select(*columns)
-
-
 def filter_rows(df: DataFrame, fn: Callable[[dict], bool]) -> DataFrame:
     """Keep the rows for which a Python function of the whole row is true.
 

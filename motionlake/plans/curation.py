@@ -63,11 +63,11 @@ def without_purged(lake: Lake, name: str, df: DataFrame) -> DataFrame:
     """``df`` without the rows of people (or their devices) recorded in the purge log."""
     if not lake.exists(PURGE_LOG):
         return df
-    from motionlake.operators.joins import join_spreading_hot_keys
+    from motionlake.operators.joins import join_splitting_hot_keys
 
     column, log_column = PURGE_KEYS[name]
     keys = lake.table(PURGE_LOG).select(F.col(log_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return join_spreading_hot_keys(df, keys, [column], "left_anti")
+    return join_splitting_hot_keys(df, keys, [column], "left_anti")
 
 
 def publish_stages(

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from motionlake.functions.predicates import not_positive, not_zero, positive
 from motionlake.functions.time import DAY_MS, HOUR_MS, epoch_ms
 from motionlake.lake import Lake
-from motionlake.operators.joins import join_spreading_hot_keys
+from motionlake.operators.joins import join_splitting_hot_keys
 from motionlake.operators.merge import LatestMerge
 from motionlake.plans.curation import PURGE_LOG
 from motionlake.plans.customer_reports import VERSION_ORDER, latest_customers
@@ -152,11 +152,14 @@ def redeliveries(lines: DataFrame) -> DataFrame:
         .select("file_path", F.col("_first.file_path").alias("original_file_path"), "feed", "lines")
     )
     mine = lines.select("file_path", "line_number", "line")
-    theirs = lines.select(
-        F.col("file_path").alias("original_file_path"), "line_number", F.col("line").alias("_original_line")
+    theirs = join_splitting_hot_keys(
+        lines.select(F.col("file_path").alias("original_file_path"), "line_number", F.col("line").alias("_original_line")),
+        candidates.select("original_file_path"),
+        ["original_file_path"],
+        "left_semi",
     )
     matching = (
-        join_spreading_hot_keys(mine, candidates, ["file_path"])
+        join_splitting_hot_keys(mine, candidates, ["file_path"])
         .join(theirs, ["original_file_path", "line_number"])
         .where(F.col("line") == F.col("_original_line"))
         .groupBy("file_path", "original_file_path", "feed", "lines")
@@ -202,22 +205,14 @@ def withdrawals(records_df: DataFrame, readings: DataFrame, steps: DataFrame) ->
         .join(ever.where(F.col("_ever") == 1), "email")
         .select("email", F.col("lastUpdateDate").alias("withdrawn_at"))
     )
-    phone = (
-        join_spreading_hot_keys(readings, withdrawn.select(F.col("email").alias("user")), ["user"], "left_semi")
-        .groupBy(F.col("user").alias("email"))
-        .agg(F.count(F.lit(1)).alias("accelerometer_rows"))
-    )
+    phone = readings.groupBy(F.col("user").alias("email")).agg(F.count(F.lit(1)).alias("accelerometer_rows"))
     devices = (
         records_df.where(F.col("serialNumber").isNotNull())
         .select("email", "serialNumber")
         .distinct()
         .join(withdrawn.select("email"), "email", "left_semi")
     )
-    step_counts = (
-        join_spreading_hot_keys(steps, devices.select("serialNumber").distinct(), ["serialNumber"], "left_semi")
-        .groupBy("serialNumber")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    step_counts = steps.groupBy("serialNumber").agg(F.count(F.lit(1)).alias("_n"))
     device_rows = devices.join(step_counts, "serialNumber").groupBy("email").agg(F.sum("_n").alias("step_rows"))
     return (
         withdrawn.join(phone, "email", "left")
@@ -239,26 +234,35 @@ PURGE_TARGETS = {
     "customers_curated": ("curated", "parquet", [], "email", "email"),
     "accelerometer_trusted": ("trusted", "parquet", [], "user", "email"),
     "accelerometer_trusted_after_consent": ("trusted", "parquet", [], "user", "email"),
+    "accelerometer_distinct_readings": ("trusted", "parquet", [], "user", "email"),
+    "customer_trusted_inferred": ("trusted", "json", [], "email", "email"),
     "accelerometer_trusted_by_day": ("trusted", "parquet", ["reading_date"], "user", "email"),
     "step_trainer_trusted": ("trusted", "parquet", [], "serialNumber", "serialNumber"),
     "machine_learning_curated": ("curated", "parquet", [], "serialNumber", "serialNumber"),
     "training_set_after_consent": ("curated", "parquet", [], "serialNumber", "serialNumber"),
 }
 
-def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame) -> None:
+# What the merge state keeps of a purged person, so that older records cannot bring them back.
+TOMBSTONE = ("email", "lastUpdateDate", CONSENT)
+
+
+def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame, renewed: DataFrame | None = None) -> None:
     """Record a purge and delete the purged people's rows from every published table.
 
     ``purged`` has ``email`` and ``withdrawn_at``; ``devices`` has ``email``
     and ``serialNumber``. The log is appended to and re-applied in full, so
-    rerunning a purge never restores anyone.
+    rerunning a purge never restores anyone, except people who consented
+    again: ``renewed`` (``email``, ``renewed_at``) ends older entries.
     """
     entries = purged.select("email", "withdrawn_at").join(devices, "email", "left").select(
         "email", "withdrawn_at", "serialNumber"
     )
     if lake.exists(PURGE_LOG):
         entries = lake.table(PURGE_LOG).unionByName(entries)
-    lake.publish(entries.distinct(), "curated", PURGE_LOG)
-    log = lake.table(PURGE_LOG)
+    if renewed is not None:
+        later = F.coalesce(F.col("renewed_at") > F.coalesce("withdrawn_at", F.lit(0)), F.lit(False))
+        entries = entries.join(renewed, "email", "left").where(~later).drop("renewed_at")
+    log = lake.publish(entries.distinct(), "curated", PURGE_LOG)
     for table, (zone, fmt, partitions, column, log_column) in PURGE_TARGETS.items():
         if not lake.exists(table):
             continue
@@ -266,8 +270,13 @@ def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame) -> None:
         if column not in current.columns:
             continue
         keys = log.select(F.col(log_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-        kept = join_spreading_hot_keys(current, keys, [column], "left_anti")
+        kept = join_splitting_hot_keys(current, keys, [column], "left_anti")
         lake.publish(kept, zone, table, fmt=fmt, partition_by=partitions)
+    if lake.exists("customer_versions"):
+        current = lake.table("customer_versions")
+        marked = current.join(log.select("email", F.lit(True).alias("_purged")).distinct(), "email", "left")
+        rest = [c if c in TOMBSTONE else F.when(F.col("_purged").isNull(), F.col(c)).alias(c) for c in current.columns]
+        lake.publish(marked.select(*rest), "trusted", "customer_versions")
 
 
 def inferred_customers(lines: DataFrame) -> DataFrame:
@@ -367,8 +376,7 @@ def customer_trusted_merge(spark: SparkSession, root: str) -> DataFrame:
     lines = landing_lines(spark, root)
     merge = customer_merge(Lake.from_session(spark))
     merge.initialize(feeds.customers.select(*CUSTOMER_COLUMNS))
-    merge.apply(records(lines, "customer"))
-    return latest_customers(customer_records(feeds.customers, lines)).where(positive(CONSENT))
+    return merge.apply(records(lines, "customer"))
 
 
 def consent_withdrawal_purge(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +385,8 @@ def consent_withdrawal_purge(spark: SparkSession, root: str) -> DataFrame:
     all_records = customer_records(feeds.customers, landing_lines(spark, root))
     out = withdrawals(all_records, feeds.readings, feeds.steps)
     devices = all_records.where(F.col("serialNumber").isNotNull()).select("email", "serialNumber").distinct()
-    apply_purge(Lake.from_session(spark), out, devices)
+    again = latest_customers(all_records).where(positive(CONSENT)).select("email", F.col("lastUpdateDate").alias("renewed_at"))
+    apply_purge(Lake.from_session(spark), out, devices, again)
     return out
 
 

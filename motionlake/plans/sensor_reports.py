@@ -9,13 +9,15 @@ pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.functions.predicates import positive
 from motionlake.functions.time import hour_start, utc_date
 from motionlake.lake import Lake
-from motionlake.operators.joins import drop_matching, join_spreading_hot_keys
+from motionlake.operators.joins import drop_matching, join_splitting_hot_keys
 from motionlake.operators.sessions import session_points, sessionize
 from motionlake.plans import stages
 from motionlake.plans.curation_jobs import (
@@ -34,6 +36,8 @@ from motionlake.schemas import ACCELEROMETER_COLUMNS, CONSENT
 from motionlake.sources.tables import landing_feeds
 
 SESSION_GAP_MS = 60_000
+#: Stages before the training table.
+UNPAIRED_STAGES = ("customer_trusted", "accelerometer_trusted", "customers_curated", "step_trainer_trusted")
 
 
 def first_consent(customers: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def first_consent(customers: DataFrame) -> DataFrame:
 
 def readings_before_consent_of(readings: DataFrame, customers: DataFrame) -> DataFrame:
     consent = first_consent(customers).withColumnRenamed("email", "user")
-    joined = join_spreading_hot_keys(readings, consent, ["user"])
+    joined = join_splitting_hot_keys(readings, consent, ["user"])
     before = (F.col("timeStamp") < F.col("first_consent")).cast("long")
     return (
         joined.groupBy("user", "first_consent")
@@ -60,7 +64,7 @@ def readings_before_consent_of(readings: DataFrame, customers: DataFrame) -> Dat
 def readings_after_consent(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """Readings at or after the user's first positive consent date, each once."""
     consent = first_consent(customers).withColumnRenamed("email", "user")
-    joined = join_spreading_hot_keys(readings, consent, ["user"])
+    joined = join_splitting_hot_keys(readings, consent, ["user"])
     return joined.where(F.col("timeStamp") >= F.col("first_consent")).select(*ACCELEROMETER_COLUMNS)
 
 
@@ -170,12 +174,7 @@ def time_collisions(readings: DataFrame, steps: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("readings"), F.countDistinct("user").alias("users"))
         .where(F.col("users") >= 2)
     )
-    shared_times = shared.select(F.col("timeStamp").alias("sensorReadingTime"))
-    step_counts = (
-        join_spreading_hot_keys(steps, shared_times, ["sensorReadingTime"], "left_semi")
-        .groupBy(F.col("sensorReadingTime").alias("timeStamp"))
-        .agg(F.count(F.lit(1)).alias("step_readings"))
-    )
+    step_counts = steps.groupBy(F.col("sensorReadingTime").alias("timeStamp")).agg(F.count(F.lit(1)).alias("step_readings"))
     return shared.join(step_counts, "timeStamp", "left").select(
         "timeStamp", "readings", "users", F.coalesce("step_readings", F.lit(0)).alias("step_readings")
     )
@@ -199,7 +198,7 @@ def session_features(strict: dict[str, DataFrame]) -> DataFrame:
         "serialNumber", "sensorReadingTime", "session_start"
     )
     per_session = (
-        join_spreading_hot_keys(steps, points, ["serialNumber", "sensorReadingTime"])
+        steps.join(points, ["serialNumber", "sensorReadingTime"])
         .groupBy("serialNumber", "session_start")
         .agg(
             F.max("sensorReadingTime").alias("session_end"),
@@ -210,7 +209,7 @@ def session_features(strict: dict[str, DataFrame]) -> DataFrame:
     )
     magnitude = F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
     paired = (
-        join_spreading_hot_keys(strict["machine_learning_curated"], points, ["serialNumber", "sensorReadingTime"])
+        strict["machine_learning_curated"].join(points, ["serialNumber", "sensorReadingTime"])
         .groupBy("serialNumber", "session_start")
         .agg(F.count(F.lit(1)).alias("paired_rows"), F.avg(magnitude).alias("mean_magnitude"))
     )
@@ -234,7 +233,8 @@ def association_audit(steps: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("serialNumber")
         .agg(F.count(F.lit(1)).alias("_rows"), F.countDistinct("email").alias("_emails"))
     )
-    joined = join_spreading_hot_keys(steps, per_serial, ["serialNumber"], "left")
+    counted = steps.groupBy("serialNumber").agg(F.count(F.lit(1)).alias("_readings"))
+    joined = counted.join(per_serial, "serialNumber", "left")
     status = (
         F.when(F.col("serialNumber").isNull(), "no_serial")
         .when(F.col("_rows").isNull(), "unregistered")
@@ -242,7 +242,7 @@ def association_audit(steps: DataFrame, customers: DataFrame) -> DataFrame:
         .when(F.col("_rows") > 1, "duplicated")
         .otherwise("ok")
     )
-    return joined.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("readings"))
+    return joined.groupBy(status.alias("status")).agg(F.sum("_readings").alias("readings"))
 
 
 def cross_pairs(steps: DataFrame, readings: DataFrame, customers: DataFrame) -> DataFrame:
@@ -268,12 +268,12 @@ def cross_pairs(steps: DataFrame, readings: DataFrame, customers: DataFrame) ->
         .distinct()
     )
     total = (
-        join_spreading_hot_keys(step_counts, per_time, ["t"])
+        step_counts.join(per_time, "t")
         .groupBy("serialNumber")
         .agg(F.sum(F.col("ns") * F.col("na")).alias("_all"))
     )
     own = (
-        join_spreading_hot_keys(step_counts, registered, ["serialNumber"])
+        join_splitting_hot_keys(step_counts, registered, ["serialNumber"])
         .join(per_user_time, ["user", "t"])
         .groupBy("serialNumber")
         .agg(F.sum(F.col("ns") * F.col("nu")).alias("own_pairs"))
@@ -291,12 +291,12 @@ def alignment_coverage(strict: dict[str, DataFrame]) -> DataFrame:
     phone = strict["accelerometer_trusted"]
     pairs = stages.owners(strict["customers_curated"])
     matched = (
-        join_spreading_hot_keys(phone.withColumnRenamed("user", "email"), pairs, ["email"])
+        join_splitting_hot_keys(phone.withColumnRenamed("user", "email"), pairs, ["email"])
         .select("serialNumber", F.col("timeStamp").alias("sensorReadingTime"))
         .distinct()
         .withColumn("_paired", F.lit(1))
     )
-    flagged = join_spreading_hot_keys(steps, matched, ["serialNumber", "sensorReadingTime"], "left")
+    flagged = steps.join(matched, ["serialNumber", "sensorReadingTime"], "left")
     return flagged.groupBy("serialNumber").agg(
         F.count(F.lit(1)).alias("step_readings"), F.count("_paired").alias("paired")
     )
@@ -309,7 +309,7 @@ def training_after_consent(strict: dict[str, DataFrame]) -> DataFrame:
         .groupBy("serialNumber", "email")
         .agg(F.min(CONSENT).alias("_consent"))
     )
-    owned = join_spreading_hot_keys(strict["step_trainer_trusted"], pairs, ["serialNumber"])
+    owned = join_splitting_hot_keys(strict["step_trainer_trusted"], pairs, ["serialNumber"])
     motion = strict["accelerometer_trusted"].select(
         F.col("user").alias("email"), F.col("timeStamp").alias("sensorReadingTime"), "x", "y", "z"
     )
@@ -342,7 +342,7 @@ def stage_counts(literal: dict[str, DataFrame], strict: dict[str, DataFrame]) ->
         motion = literal["accelerometer_trusted"].groupBy(F.col("timeStamp").alias("sensorReadingTime")).agg(
             F.count(F.lit(1)).alias("na")
         )
-        product = join_spreading_hot_keys(join_spreading_hot_keys(steps, owners, ["serialNumber"]), motion, ["sensorReadingTime"])
+        product = join_splitting_hot_keys(steps, owners, ["serialNumber"]).join(motion, "sensorReadingTime")
         return product.agg(F.coalesce(F.sum(F.col("ns") * F.col("nc") * F.col("na")), F.lit(0)).alias("n"))
 
     def strict_training() -> DataFrame:
@@ -352,29 +352,17 @@ def stage_counts(literal: dict[str, DataFrame], strict: dict[str, DataFrame]) ->
         motion = strict["accelerometer_trusted"].groupBy(
             F.col("user").alias("email"), F.col("timeStamp").alias("sensorReadingTime")
         ).agg(F.count(F.lit(1)).alias("na"))
-        product = join_spreading_hot_keys(steps, stages.owners(strict["customers_curated"]), ["serialNumber"]).join(
+        product = join_splitting_hot_keys(steps, stages.owners(strict["customers_curated"]), ["serialNumber"]).join(
             motion, ["email", "sensorReadingTime"]
         )
         return product.agg(F.coalesce(F.sum(F.col("ns") * F.col("na")), F.lit(0)).alias("n"))
 
     parts = []
-    for name in ["customer_trusted", "accelerometer_trusted", "customers_curated", "step_trainer_trusted"]:
-        parts.append(
-            count(literal[name]).crossJoin(count(strict[name]).withColumnRenamed("n", "m")).select(
-                F.lit(name).alias("stage"), F.col("n").alias("literal_rows"), F.col("m").alias("strict_rows")
-            )
-        )
-    parts.append(
-        literal_training().crossJoin(strict_training().withColumnRenamed("n", "m")).select(
-            F.lit("machine_learning_curated").alias("stage"),
-            F.col("n").cast("long").alias("literal_rows"),
-            F.col("m").cast("long").alias("strict_rows"),
-        )
-    )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for side, tables, training in (("literal_rows", literal, literal_training()), ("strict_rows", strict, strict_training())):
+        counts = {name: count(tables[name]) for name in UNPAIRED_STAGES} | {"machine_learning_curated": training}
+        parts += [df.select(F.lit(name).alias("stage"), F.lit(side).alias("side"), "n") for name, df in counts.items()]
+    one_side = {side: F.max(F.when(F.col("side") == side, F.col("n"))).cast("long") for side in ("literal_rows", "strict_rows")}
+    return reduce(DataFrame.unionByName, parts).groupBy("stage").agg(*[n.alias(side) for side, n in one_side.items()])
 
 
 # -- jobs over a folder of landing tables ------------------------------------

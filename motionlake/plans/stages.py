@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.predicates import all_present, not_zero, positive
-from motionlake.operators.joins import enrich, join_spreading_hot_keys, keep_matching, match_rows
+from motionlake.operators.joins import enrich, join_splitting_hot_keys, keep_matching, match_rows
 from motionlake.schemas import (
     ACCELEROMETER_COLUMNS,
     CONSENT,
@@ -129,7 +129,7 @@ def machine_learning_curated(
         paired = steps_with_owner.join(motion, steps_with_owner["sensorReadingTime"] == motion["_t"], "inner")
         return paired.select(*TRAINING_LITERAL_COLUMNS)
     pairs = owners(customers)
-    owned = join_spreading_hot_keys(steps.select(*STEP_TRAINER_COLUMNS), pairs, ["serialNumber"])
+    owned = join_splitting_hot_keys(steps.select(*STEP_TRAINER_COLUMNS), pairs, ["serialNumber"])
     motion = readings.select(F.col("user").alias("email"), F.col("timeStamp").alias("sensorReadingTime"), "x", "y", "z")
     # Joining on (email, time) hashes on both keys, so one very active user
     # spreads over many partitions instead of landing in one task.
@@ -145,11 +145,7 @@ def customers_with_readings(trusted: DataFrame, readings_trusted: DataFrame) ->
 def run_stages(
     customers: DataFrame, readings: DataFrame, steps: DataFrame, *, mode: str, with_training: bool = True
 ) -> dict[str, DataFrame]:
-    """The stages from the landing feeds, by output table name.
-
-    ``with_training=False`` leaves out the training table, whose plan
-    construction already scans the steps for hot devices.
-    """
+    """The stages from the landing feeds, by output table name; ``with_training=False`` leaves out the training table."""
     trusted = customer_trusted(customers, mode=mode)
     readings_trusted = accelerometer_trusted(readings, trusted, mode=mode)
     curated = customers_curated(customers, readings, mode=mode)

@@ -127,3 +127,23 @@ def test_curation_can_honour_the_purge_log(spark, sf0001):
     assert after["customer_trusted"] < before["customer_trusted"]
     restored = {r.table_name: r.row_count for r in curate(lake, mode="literal").collect()}
     assert restored == before
+
+
+def test_purge_spares_people_who_consent_again_and_keeps_only_tombstones(spark):
+    from motionlake.lake import Lake
+    from motionlake.schemas import CONSENT, CUSTOMER
+
+    lake = Lake(spark, Lake.from_session(spark).scratch("renewed-consent"), "renewed_consent_test")
+    # Made-up people: both withdrew at 10; b consented again at 20.
+    person = {"phone": "1", "serialNumber": None, "lastUpdateDate": 10, CONSENT: 0}
+    rows = [{f.name: None for f in CUSTOMER.fields} | person | {"email": e} for e in ("a@example.com", "b@example.com")]
+    published = spark.createDataFrame(rows, CUSTOMER)
+    for table in ("customers_curated", "customer_versions"):
+        lake.publish(published, "trusted", table)
+    gone = spark.createDataFrame([("a@example.com", 10), ("b@example.com", 10)], "email string, withdrawn_at long")
+    devices = spark.createDataFrame([], "email string, serialNumber string")
+    again = spark.createDataFrame([("b@example.com", 20)], "email string, renewed_at long")
+    jobs.apply_purge(lake, gone, devices, again)
+    assert [r.email for r in lake.table("customers_curated").collect()] == ["b@example.com"]
+    state = {r.email: (r.phone, r.lastUpdateDate) for r in lake.table("customer_versions").collect()}
+    assert state == {"a@example.com": (None, 10), "b@example.com": ("1", 10)}

@@ -98,14 +98,33 @@ def test_hot_key_partitions_are_split(skew_session):
         assert "skew=true" in plan
 
 
-def test_spreading_hot_keys_is_exact_for_every_join_type(spark):
+def test_hot_keys_are_split_against_an_aggregated_side(skew_session):
+    from pyspark.sql import functions as F
+
+    from motionlake.operators.joins import join_splitting_hot_keys
+
+    # Made-up readings: one user holds a third of the rows. The other side is aggregated by the
+    # key before the join, and the result is aggregated by it again.
+    readings = skew_session.range(600_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), F.col("id").cast("string"))).alias("user"),
+        F.col("id").alias("t"),
+    )
+    first = readings.groupBy("user").agg(F.min("t").alias("first"))
+    counts = join_splitting_hot_keys(readings, first, ["user"]).groupBy("user").agg(F.count_if(F.col("t") > F.col("first")).alias("n"))
+    rows = counts.where("n > 0").collect()
+    assert [tuple(r) for r in rows] == [("hot", 199_999)]
+    counts.collect()
+    assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_splitting_hot_keys_is_exact_for_every_join_type(spark):
     from collections import Counter
 
     from pyspark.sql import functions as F
 
-    from motionlake.operators.joins import join_spreading_hot_keys
+    from motionlake.operators.joins import join_splitting_hot_keys
 
-    # Made-up rows: key "h" holds a third of the big side, repeated copies included.
+    # Made-up rows: key "h" holds a third of the big side, repeated copies and many NULL keys included.
     big = spark.range(3000).select(
         F.when(F.col("id") % 3 == 0, F.lit("h")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
         (F.col("id") % 7).alias("v"),
@@ -114,22 +133,7 @@ def test_spreading_hot_keys_is_exact_for_every_join_type(spark):
         [("h", "x"), ("h", "y"), ("k1", "z"), ("k2", "w"), ("nobody", "q"), (None, "n")], "k string, s string"
     )
     for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = join_spreading_hot_keys(big, small, ["k"], how, hot_rows=50)
-        plain = big.join(small, ["k"], how)
-        assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect())), how
-    plan = join_spreading_hot_keys(big, small, ["k"], hot_rows=50)._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-
-
-def test_spreading_hot_keys_ignores_a_hot_null_key(spark):
-    from collections import Counter
-
-    from motionlake.operators.joins import join_spreading_hot_keys
-
-    # Made-up rows: the NULL key is the only key above the threshold.
-    big = spark.createDataFrame([(None, i) for i in range(200)] + [("a", 1), ("b", 2)], "k string, v long")
-    small = spark.createDataFrame([("a", "x"), (None, "n")], "k string, s string")
-    for how in ("inner", "left", "left_anti"):
-        salted = join_spreading_hot_keys(big, small, ["k"], how, hot_rows=50)
+        split = join_splitting_hot_keys(big, small, ["k"], how)
         plain = big.join(small, ["k"], how)
-        assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
+        assert split.columns == plain.columns
+        assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect())), how
