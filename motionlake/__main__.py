@@ -1,10 +1,11 @@
 """Command line: run the curation, a report, or ad hoc SQL against a lake.
 
-    python -m motionlake curate  --landing DIR --mode strict [--lake ROOT] [--database DB]
+    python -m motionlake curate  --landing DIR --mode strict [--format json] [--lake ROOT] [--database DB]
     python -m motionlake report  NAME --landing DIR [--out PATH]
     python -m motionlake sql     "SELECT ..." [--lake ROOT] [--database DB]
 
-``--landing`` is a folder holding the landing tables as Parquet. Without
+``--landing`` is a folder holding the landing tables as Parquet, or with
+``--format json`` one folder of JSON Lines files for each of them. Without
 ``--lake`` the lake is under the session's warehouse directory. Reports are
 written to ``--out`` as Parquet, or shown.
 """
@@ -21,6 +22,7 @@ REPORT_MODULES = (
     "motionlake.plans.curation_jobs",
     "motionlake.plans.customer_reports",
     "motionlake.plans.sensor_reports",
+    "motionlake.plans.quality_reports",
     "motionlake.plans.line_jobs",
     "motionlake.plans.registration",
     "motionlake.plans.models",
@@ -46,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     curate = sub.add_parser("curate", help="run the five stages and publish them")
     curate.add_argument("--landing", required=True)
     curate.add_argument("--mode", choices=["literal", "strict"], default="strict")
+    curate.add_argument("--format", choices=["parquet", "json"], default="parquet")
     report = sub.add_parser("report", help="run one job over the landing tables")
     report.add_argument("name")
     report.add_argument("--landing", required=True)
@@ -55,7 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     sql.add_argument("--landing", help="also register the landing tables of this folder")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName(f"motionlake-{args.command}")
+    # An object that repeats a key is valid JSON; its last value counts.
+    builder = SparkSession.builder.appName(f"motionlake-{args.command}").config("spark.sql.variant.allowDuplicateKeys", "true")
     if args.lake:
         builder = builder.config(ROOT_SETTING, args.lake)
     if args.database:
@@ -63,11 +67,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
 
     if args.command == "curate":
-        from motionlake.plans.curation import curate as run, register_landing_files
+        from motionlake.plans.curation import curate as run, register_landing_files, type_landing_files
 
         lake = Lake.from_session(spark)
-        register_landing_files(lake, args.landing)
-        run(lake, mode=args.mode).show(truncate=False)
+        read = type_landing_files if args.format == "json" else register_landing_files
+        run(lake, mode=args.mode, landing=read(lake, args.landing)).show(truncate=False)
     elif args.command == "report":
         df = _report(args.name)(spark, args.landing)
         if args.out:

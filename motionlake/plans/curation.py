@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from motionlake.lake import Lake
 from motionlake.plans import stages
+from motionlake.schemas import FEEDS
+from motionlake.sources.tables import read_json
 
 LANDING_TABLES = ("customer_landing", "accelerometer_landing", "step_trainer_landing")
 
@@ -47,6 +49,18 @@ def register_landing_files(lake: Lake, root: str) -> dict[str, DataFrame]:
     return {name: lake.spark.read.parquet(path) for name, path in paths.items()}
 
 
+def type_landing_files(lake: Lake, root: str) -> dict[str, DataFrame]:
+    """Type the JSON Lines folders ``<root>/<name>`` and publish them as the three landing tables.
+
+    Lines that are not JSON objects are skipped. The text is parsed once; the
+    stages read the typed copy.
+    """
+    return {
+        name: lake.publish(read_json(lake.spark, f"{root.rstrip('/')}/{name}", schema, skip_malformed=True), "landing", name)
+        for name, schema in FEEDS.values()
+    }
+
+
 # Column of each stage output naming the person or device, and the purge-log column it matches.
 PURGE_KEYS = {
     "customer_trusted": ("email", "email"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motionlake.schemas import ACCELEROMETER, CUSTOMER, LANDING_LINES, STEP_TRAINER
-from motionlake.sources.json_lines import read_lines_skip_malformed
+from motionlake.sources.json_lines import read_lines_declared, read_lines_skip_malformed
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -35,10 +35,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
-    return spark.table(f"`{database}`.`{name}`")
-
-
 def read_landing(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     return conform(read_parquet(spark, f"{root.rstrip('/')}/{name}.parquet"), schema)
 
@@ -74,8 +70,9 @@ def read_json(
 ) -> DataFrame:
     """Read JSON Lines.
 
-    * ``schema`` given: missing or mistyped fields become NULL, extra fields
-      vanish, a broken line becomes an all-NULL row.
+    * ``schema`` given: missing or mistyped fields become NULL (a number in a
+      string field too), extra fields vanish, a broken line becomes an
+      all-NULL row. With ``multiline`` Spark's own, laxer typing applies.
     * ``skip_malformed``: lines that are not JSON objects yield nothing; the
       fields are typed strictly by exact key.
     * no schema: fields are inferred and undeclared ones are kept.
@@ -84,6 +81,8 @@ def read_json(
         if schema is None:
             raise ValueError("skip_malformed needs a declared schema")
         return read_lines_skip_malformed(spark.read.text(path), schema, line_col="value")
+    if schema is not None and not multiline:
+        return read_lines_declared(spark.read.text(path), schema, line_col="value")
     reader = spark.read.option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "PERMISSIVE")
