@@ -94,3 +94,15 @@ def test_landing_sql_query_funnel(spark, sf0001):
     rows = landing_sql_query(spark, sf0001).collect()
     assert rows
     assert all(r.trusted_readings <= r.landing_readings for r in rows)
+
+
+def test_parquet_and_catalog_sinks_replace_earlier_rows(spark, tmp_path):
+    from motionlake.sources.tables import save_table, write_parquet
+
+    path, name = str(tmp_path / "sink"), "sink_replace_test"
+    for rows in ([("a", 1), ("b", 2)], [("c", 3)]):
+        df = spark.createDataFrame(rows, "k string, v long")
+        write_parquet(df, path, partition_by=("k",))
+        save_table(df, name)
+    assert [(r.k, r.v) for r in spark.read.parquet(path).collect()] == [("c", 3)]
+    assert [tuple(r) for r in spark.table(name).collect()] == [("c", 3)]
