@@ -24,6 +24,7 @@ REPORT_MODULES = (
     "motionlake.plans.sensor_reports",
     "motionlake.plans.quality_reports",
     "motionlake.plans.line_jobs",
+    "motionlake.plans.people",
     "motionlake.plans.registration",
     "motionlake.plans.models",
 )

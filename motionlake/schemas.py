@@ -66,6 +66,7 @@ EVENT_TIME = {
 }
 
 CONSENT = "shareWithResearchAsOfDate"
+PUBLIC_CONSENT = "shareWithPublicAsOfDate"
 
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMER.fields]
 ACCELEROMETER_COLUMNS = [f.name for f in ACCELEROMETER.fields]
