@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ZONES = ("landing", "trusted", "curated")
+ZONES = ("landing", "trusted", "curated", "public")
 
 ROOT_SETTING = "motionlake.lake.root"
 DATABASE_SETTING = "motionlake.lake.database"

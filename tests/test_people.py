@@ -38,3 +38,8 @@ def test_public_motion_hides_people_and_keeps_repeats(spark):
     owner = {x: {r.person_id for r in got if r.x in xs} for x, xs in {"a": (1.0, 2.0), "d": (3.0, 4.0)}.items()}
     assert len(got) == 5 and len(owner["a"]) == len(owner["d"]) == 1 and owner["a"] != owner["d"]
     assert not owner["a"] & {r.person_id for r in people.public_motion(*frames).collect()}
+
+
+def test_public_release_is_published(spark, sf0001):
+    released = people.public_motion_release(spark, sf0001)
+    assert released.columns == ["person_id", "elapsed_ms", "x", "y", "z"] and "/public/" in released.inputFiles()[0]
