@@ -1,12 +1,14 @@
 """Find the licence of every file from notices in its text or from its directory.
 
 Each line of a text is compared with licence templates by the cosine of sparse
-TF-IDF vectors. Document frequencies of template terms are counted over all
-lines; every other word weighs as much as the rarest term, so a line that only
-mentions a licence stays unlike its template. A file takes the licence of its
-most similar line. Files without a notice inherit from the nearest directory
-above them that holds a licence file with one (``LICENSE``, ``LICENCE``,
-``COPYING`` or ``NOTICE``, with any ending).
+TF-IDF vectors. Document frequencies of all words are counted over all lines; a
+word in fewer than one of ``RARE`` lines weighs as much as one in just so many,
+so a cosine depends on shares of lines and not on the size of the table. A line
+must also hold the words that name the licence, as other licences are announced
+in the same phrases. A file takes the licence of its most similar line. Files
+without a notice inherit from the nearest directory above them that holds a
+licence file with one (``LICENSE``, ``LICENCE``, ``COPYING`` or ``NOTICE``, with
+any ending).
 
 Null or empty texts have no notice of their own. A null path has no directory.
 Ties go to the licence that sorts first. Columns of the input other than
@@ -21,19 +23,21 @@ from pyspark.sql import functions as F
 from motionlake.scratch import stored
 
 LEAST_COSINE = 0.7
+#: Words in fewer than one of so many lines all weigh the same.
+RARE = 1000
 
-#: Licence identifiers and the notices by which texts name them.
+#: Licence identifiers, the words that a notice of each can't lack, rarest first, and the notices by which texts name them.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("Proprietary", "All rights reserved."),
+    ("Apache-2.0", "apache 2", "Licensed under the Apache License, Version 2.0."),
+    ("BSD-3-Clause", "bsd", "Use of this source code is governed by a BSD-style license."),
+    ("CC-BY-4.0", "cc by 4", "Licensed under CC BY 4.0."),
+    ("CC-BY-NC-4.0", "cc by nc 4", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "cc by sa 4", "Licensed under CC BY-SA 4.0."),
+    ("GPL-2.0", "gnu general 2", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0", "gnu general 3", "This work is licensed under the GNU General Public License, version 3."),
+    ("MIT", "license mit", "Released under the MIT License."),
+    ("MPL-2.0", "mozilla 2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Proprietary", "reserved rights", "All rights reserved."),
 ]
 _LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
@@ -42,46 +46,45 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def notices(lines: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least_cosine: float = LEAST_COSINE) -> DataFrame:
+def word_weights(lines: DataFrame) -> DataFrame:
+    """``(term, idf)`` of the words in at least one of ``RARE`` lines; their number is bounded by the words of a line, not by the table."""
+    # The empty word stands in every line once and so counts them.
+    words = lines.select(F.explode(F.array_distinct(F.concat(F.array(F.lit("")), _terms(F.coalesce("line", F.lit("")))))).alias("term"))
+    counts = stored(words.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    total = counts.where("term = ''").agg(F.max("df")).first()[0] or 0
+    common = counts.where((F.col("term") != "") & (F.col("df") * RARE >= total))
+    return stored(common.select("term", F.log(1 + F.lit(float(total)) / F.col("df")).alias("idf")))
+
+
+def notices(lines: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """``(row, licence, similarity)`` for every line of ``lines (row, line)`` close enough to a template."""
-    spark = lines.sparkSession
-    wanted = spark.createDataFrame(templates, "licence string, notice string").select("licence", F.explode(_terms(F.col("notice"))).alias("term"))
-    wanted = wanted.groupBy("licence", "term").agg(F.count(F.lit(1)).alias("wanted_tf"))
-    vocabulary = F.array(*[F.lit(r["term"]) for r in wanted.select("term").distinct().orderBy("term").collect()])
-    known = lines.select("row", "line", F.array_intersect(_terms(F.col("line")), vocabulary).alias("known"))
-    total = F.lit(float(max(lines.count(), 1)))
-    found = known.select(F.explode("known").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    rarest = F.log(1 + total)
-    weights = wanted.select("term").distinct().join(found, "term", "left").select(
-        "term", F.log(1 + total / F.greatest(F.coalesce("df", F.lit(1)), F.lit(1))).alias("idf")
-    )
-    weights = stored(weights)  # as many rows as the templates have terms
-    idf = F.create_map(*[F.lit(x) for r in weights.collect() for x in r])
-    weights = F.broadcast(weights)
-    vectors = wanted.join(weights, "term").withColumn("wanted", F.col("wanted_tf") * F.col("idf"))
-    norms = vectors.groupBy("licence").agg(F.sqrt(F.sum(F.col("wanted") ** 2)).alias("norm"))
-    vectors = F.broadcast(stored(vectors.join(norms, "licence").select("licence", "term", "wanted", "norm")))
-
-    # The cosine can't exceed the share of template terms in a line's length, with each other term counted once.
-    terms = _terms(F.col("line"))
-    times = lambda term: F.size(F.filter("terms", lambda x: x == term))
-    known = known.where(F.size("known") > 0).withColumn("terms", terms)
-    inside = F.aggregate("known", F.lit(0.0), lambda s, t: s + (times(t) * idf[t]) ** 2)
-    outside = (F.size(F.array_distinct("terms")) - F.size("known")) * rarest**2
-    close = known.where(inside * (1 - least_cosine**2) >= outside * least_cosine**2 * (1 - 1e-9)).drop("terms")
-    close = close.withColumn("at", F.monotonically_increasing_id())
-    counted = close.select("row", "at", F.explode(_terms(F.col("line"))).alias("term")).groupBy("row", "at", "term").agg(F.count(F.lit(1)).alias("tf"))
-    weighed = counted.join(weights, "term", "left").withColumn("own", F.col("tf") * F.coalesce("idf", rarest))
-    lengths = weighed.groupBy("row", "at").agg(
-        F.sqrt(F.sum(F.col("own") ** 2)).alias("length"), F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "own"))).alias("shared")
-    )
-    shared = lengths.select("row", "at", "length", F.explode("shared").alias("s")).select("row", "at", "length", "s.*")
+    weights, rarest = F.broadcast(word_weights(lines)), F.log(F.lit(1.0 + RARE))
+    weighed = lambda counted: counted.join(weights, "term", "left").withColumn("own", F.col("tf") * F.coalesce("idf", rarest)).drop("idf", "tf")
+    wanted = lines.sparkSession.createDataFrame([(i, t[0], t[2]) for i, t in enumerate(templates)], "template int, licence string, notice string")
+    wanted = wanted.select("template", "licence", F.explode(_terms(F.col("notice"))).alias("term"))
+    wanted = stored(weighed(wanted.groupBy("template", "licence", "term").agg(F.count(F.lit(1)).alias("tf"))).withColumnRenamed("own", "wanted"))
+    norms = wanted.groupBy("template").agg(F.sqrt(F.sum(F.col("wanted") ** 2)).alias("norm"))
+    vectors = F.broadcast(stored(wanted.join(norms, "template")))
+
+    # Few lines hold the first word of any name; only those are split and looked at for all of them.
+    names = [t[1].split() for t in templates]
+    hint = f"(?<![a-z0-9])(?:{'|'.join(sorted({n[0] for n in names}))})(?![a-z0-9])"
+    named = F.array(*[F.struct(F.lit(i).alias("template"), F.array(*map(F.lit, n)).alias("name")) for i, n in enumerate(names)])
+    holds = lambda t: F.forall(t["name"], lambda w: F.array_contains("terms", w))
+    hinted = lines.where(F.lower("line").rlike(hint)).withColumn("terms", _terms(F.col("line")))
+    hinted = hinted.select("row", "terms", F.filter(named, holds)["template"].alias("may")).where(F.size("may") > 0)
+    unit = ["row", "at", "may"]
+    counted = hinted.withColumn("at", F.monotonically_increasing_id()).select(*unit, F.explode("terms").alias("term"))
+    counted = weighed(counted.groupBy(*unit, "term").agg(F.count(F.lit(1)).alias("tf")))
+    lengths = counted.groupBy(*unit).agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"), F.collect_list(F.struct("term", "own")).alias("all"))
+    shared = lengths.select(*unit, "length", F.explode("all").alias("s")).select(*unit, "length", "s.*")
     cosine = F.sum(F.col("own") * F.col("wanted")) / (F.first("length") * F.first("norm"))
-    likeness = shared.join(vectors, "term").groupBy("row", "at", "licence").agg(F.round(cosine, 9).alias("similarity"))
+    likeness = shared.join(vectors, "term").where(F.array_contains("may", F.col("template")))
+    likeness = likeness.groupBy("row", "at", "template", "licence").agg(F.round(cosine, 9).alias("similarity"))
     return likeness.where(F.col("similarity") >= least_cosine).select("row", "licence", "similarity")
 
 
-def scan(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least_cosine: float = LEAST_COSINE) -> DataFrame:
+def scan(files: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """``files`` without ``text``, with ``licence``, ``similarity`` and the directory it is ``inherited_from``."""
     rows = files.withColumn("_row", F.monotonically_increasing_id())
     lines = rows.select(F.col("_row").alias("row"), F.explode(F.split("text", "\n")).alias("line"))

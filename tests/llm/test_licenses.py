@@ -17,3 +17,13 @@ def test_notices_inheritance_and_odd_rows(spark):
         ("a/b/c/d/e/y", "GPL-3.0", "a/b/c"), ("a/b/z", "Proprietary", ""), ("other/w", "", ""), ("top", "", ""), ("", "GPL-3.0", ""), ("", "", ""), ("ab/q", "", ""),
     ])
     assert licenses.scan(df.where("false")).count() == 0
+
+
+def test_similarity_depends_on_shares_of_lines(spark):
+    # Made-up lines; the notices stand among ever more of the same other text.
+    found = ["This file is released under the MIT License.", "Acme: All rights reserved."]
+    text = "\n".join([*found, "Released under the ISC License.", *(f"the file is a word{i} of this and that" for i in range(3000))])
+    once = spark.createDataFrame([(text,)], "text string").selectExpr("0 AS row", "explode(split(text, '\n')) AS line")
+    often = once.selectExpr("explode(sequence(1, 30)) AS row", "line")
+    small, large = ({(r.licence, r.similarity) for r in licenses.notices(t).collect()} for t in (once, often))
+    assert small == large and {licence for licence, _ in small} == {"MIT", "Proprietary"}
