@@ -1,5 +1,7 @@
 """Licences of small made-up file trees with stated answers."""
 
+from pathlib import Path
+
 from motionlake.llm import licenses
 
 
@@ -22,8 +24,30 @@ def test_notices_inheritance_and_odd_rows(spark):
 def test_similarity_depends_on_shares_of_lines(spark):
     # Made-up lines; the notices stand among ever more of the same other text.
     found = ["This file is released under the MIT License.", "Acme: All rights reserved."]
-    text = "\n".join([*found, "Released under the ISC License.", *(f"the file is a word{i} of this and that" for i in range(3000))])
-    once = spark.createDataFrame([(text,)], "text string").selectExpr("0 AS row", "explode(split(text, '\n')) AS line")
-    often = once.selectExpr("explode(sequence(1, 30)) AS row", "line")
+    text = "\n".join([*found, "Released under the Acme License.", *(f"the file is a word{i} of this and that" for i in range(3000))])
+    once = spark.createDataFrame([(text,)], "text string").selectExpr("0 AS row", "explode(split(text, '\n')) AS text")
+    often = once.selectExpr("explode(sequence(1, 30)) AS row", "text")
     small, large = ({(r.licence, r.similarity) for r in licenses.notices(t).collect()} for t in (once, often))
     assert small == large and {licence for licence, _ in small} == {"MIT", "Proprietary"}
+
+
+def test_licence_files_headers_and_short_forms(spark):
+    # Made-up holders and files around the standard texts.
+    texts = {n: (Path(licenses.__file__).with_name("licence_texts") / f"{n}.txt").read_text() for n in licenses.TEXTS}
+    held = {n: f"Copyright (c) 2021 Acme Inc. All rights reserved.\n\n{t}" for n, t in texts.items()}
+    gpl = """This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."""
+    cases = [*texts.items(), *held.items()] + [
+        ("MIT", "MIT License"), ("MIT", "Licensed under the MIT License."), ("MIT", "SPDX-License-Identifier: MIT"), ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+        ("GPL-1.0-or-later", "GNU GENERAL PUBLIC LICENSE"), ("GPL-3.0", "\n".join(texts["GPL-3.0"].split("\n")[:2])),
+        ("Proprietary", "Copyright (c) 2021 Acme Inc. All rights reserved."), ("GPL-2.0", f"#!/bin/sh\n# Tool of Acme\n#\n# {gpl}\n\necho 1"),
+        ("BSD-2-Clause", f"/*\n{held['BSD-2-Clause']}*/\n" + "int main() { return call(some, other, words); }\n" * 50),
+        ("MIT", "".join(f"// {line}\n" for line in held["MIT"].split("\n")) + "let a = some + other * words;\n" * 50),
+        ("CC-BY-ND-4.0", "Attribution-NoDerivatives 4.0 International"), ("LGPL-3.0", "// SPDX-License-Identifier: LGPL-3.0-or-later"),
+        ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+        (None, "License"), (None, "MIT"), (None, "SPDX-License-Identifier: Zlib"), (None, "a story of a license that MIT gave to its people long ago, as all say"),
+    ]
+    rows = [(i, text) for i, (_, text) in enumerate(cases)]
+    got = {r.id: r.licence for r in licenses.scan(spark.createDataFrame(rows, "id int, text string").selectExpr("*", "concat(id, '/x') AS path")).collect()}
+    wrong = [(got[i], *c) for i, c in enumerate(cases) if got[i] != c[0]]
+    assert not wrong
