@@ -36,8 +36,6 @@ from motionlake.scratch import stored
 
 ROUNDS = 3
 DISCOUNT = 0.75
-#: Longest piece in bytes; longer entries of the vocabulary are left out.
-LONGEST_PIECE = 16
 #: Words whose scores are sent to every task.
 FREQUENT_WORDS = 200_000
 #: Stands after the last letter of a word; no word holds it.
@@ -78,7 +76,7 @@ class Lattice:
         for n, own in places.items():
             letters = np.frombuffer(b"".join(words[i] for i in own), np.uint8).reshape(-1, n).astype(np.uint64) + np.uint64(1)
             hashes, fits = np.zeros_like(letters), {}
-            for length in range(1, min(n, LONGEST_PIECE + 1) + 1):
+            for length in range(1, min(n, max(self.tables, default=0)) + 1):
                 hashes = hashes[:, : n - length + 1] * _BASE + letters[:, length - 1 :]
                 if length in self.tables:
                     table, ids, scores = self.tables[length]
@@ -86,6 +84,8 @@ class Lattice:
                     looked = hashes[row, column]
                     at = np.minimum(np.searchsorted(table, looked), len(table) - 1)
                     hit = table[at] == looked
+                    if not hit.any():
+                        continue
                     own_scores = np.full(hashes.shape, -np.inf)
                     own_scores[row[hit], column[hit]] = scores[at[hit]]
                     fits[length] = own_scores, (row[hit], column[hit], ids[at[hit]])
@@ -102,7 +102,9 @@ class Lattice:
         alpha = np.full((count, n + 1), -np.inf)
         alpha[:, 0] = 0
         for end in range(1, n + 1):
-            alpha[:, end] = self._sum([alpha[:, end - k] + s[:, end - k] for k, (s, _) in fits.items() if k <= end])
+            ways = [alpha[:, end - k] + s[:, end - k] for k, (s, _) in fits.items() if k <= end]
+            if ways:
+                alpha[:, end] = self._sum(ways)
         return alpha
 
     def log_probability(self, words: list[bytes]) -> np.ndarray:
@@ -120,7 +122,9 @@ class Lattice:
             beta = np.full_like(alpha, -np.inf)
             beta[:, n] = 0
             for start in range(n - 1, -1, -1):
-                beta[:, start] = self._sum([beta[:, start + k] + s[:, start] for k, (s, _) in fits.items() if start + k <= n])
+                ways = [beta[:, start + k] + s[:, start] for k, (s, _) in fits.items() if start + k <= n]
+                if ways:
+                    beta[:, start] = self._sum(ways)
             for k, (scores, (row, start, ids)) in fits.items():
                 share = np.exp(alpha[row, start] + scores[row, start] + beta[row, start + k] - alpha[row, n])
                 np.add.at(total, ids, share * times[own][row])
@@ -155,7 +159,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def word_pieces(vocabulary: list[bytes]) -> list[bytes]:
     """Entries that fit into a lower-case word with a space before it, each also in its word-ending form."""
     fits = re.compile(rb" ?[^\x20\x09-\x0DA-Z]+| ").fullmatch
-    inner = [p for p in vocabulary if len(p) <= LONGEST_PIECE and fits(p)]
+    inner = [p for p in vocabulary if fits(p)]
     return inner + [p + WORD_END for p in inner if p != b" "]
 
 

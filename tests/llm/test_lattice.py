@@ -35,6 +35,15 @@ def test_lattice_sums_all_segmentations():
     assert dict(zip(scores, got)) == pytest.approx({p: uses.get(p, 0) for p in scores}, abs=1e-9)
 
 
+def test_pieces_of_any_length_count():
+    long = " предложение".encode()
+    pieces = lattice.word_pieces([bytes([b]) for b in range(256)] + [long])
+    assert long in pieces and long + lattice.WORD_END in pieces
+    scores = {long + b"\n": -3.0, **{bytes([b]): -1.0 for b in {*long, 10}}}
+    got = lattice.Lattice([*scores], np.array([*scores.values()])).log_probability([long + b"\n"])
+    assert got[0] == pytest.approx(math.log(math.exp(-3) + math.exp(-len(long) - 1)))
+
+
 def test_scores_of_small_and_odd_texts(spark, tmp_path):
     import base64
 
