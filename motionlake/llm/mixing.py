@@ -8,7 +8,8 @@ points on [0, 1) fall on the sources in proportion to their targets, so any
 stretch of the schedule is mixed nearly to the weights; the k-th slot of a
 source takes its k-th block, again from the first block once all are used, and
 its last slot stops at the target. Where the points give a source fewer slots
-than it needs, the rest follow at the end of the schedule.
+than it needs, the rest follow at the end of the schedule. Every row tells which
+of its words stand in which slot, so the corpus can be put in the mixed order.
 
 A null text has no words and is never taken. A null source is a source of its
 own and comes last. Reruns agree: order depends on the rows alone.
@@ -101,15 +102,20 @@ def schedule(needs: DataFrame) -> DataFrame:
     ranked = running_total(hits, ["sid"], "_chunk", ["slot"], "_one", "rank").select("slot", "sid", "rank")
     given = hits.groupBy("sid").agg(F.count(F.lit(1)).alias("given"))
     short = parts.join(given, "sid", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < slots")
-    late = short.select((F.lit(total) + F.col("sid")).alias("slot"), "sid", F.explode(F.sequence("given", F.col("slots") - 1)).alias("rank"))
+    short = short.withColumns({"_all": F.lit(0), "_chunk": F.floor(F.col("sid") / 4096), "_lacks": F.col("slots") - F.col("given")})
+    short = running_total(written(short), ["_all"], "_chunk", ["sid"], "_lacks", "_before")
+    late = short.select("sid", "given", "_before", F.explode(F.sequence("given", F.col("slots") - 1)).alias("rank"))
+    late = late.select((F.lit(total) + F.col("_before") + F.col("rank") - F.col("given")).alias("slot"), "sid", "rank")
     return ranked.unionByName(late)
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """What the mix takes of each row: ``doc_id, text_hash, size, source, source_size, target, taken``.
+    """What the mix takes of each row: ``doc_id, text_hash, size, source, source_size, target, taken, parts``.
 
     ``text_hash`` tells rows of one ``doc_id`` apart. A row's words are taken
     from its start, so ``taken`` is some whole turns and at most one beginning.
+    ``parts`` are its words in mixed order: ``n`` words from word ``first`` (from 0)
+    stand in ``slot``, after the ``at`` words that the slot begins with.
     """
     sized = written(
         documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size"))
@@ -132,50 +138,51 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
     turns = F.floor(F.col("words") / F.col("source_size"))
     needed = turns * blocks + F.ceil((F.col("words") - turns * F.col("source_size")) / block)
     slots = schedule(shares.where("words > 0").select("sid", needed.alias("slots"))).join(shares.select("sid", "source_size", "words"), "sid")
-    slots = slots.select("sid", (F.col("rank") % blocks).alias("block"), length.alias("length"), (F.col("words") - begins).alias("due"))
-    whole = F.col("due") >= F.col("length")
-    uses = slots.where("due > 0").groupBy("sid", "block").agg(
-        F.sum(whole.cast("long")).alias("turns"), F.max(F.when(~whole, F.col("due")).otherwise(0)).alias("cut")
-    )
+    slots = slots.select("slot", "sid", (F.col("rank") % blocks).alias("block"), F.least(F.col("words") - begins, length).alias("used")).where("used > 0")
     ends = F.col("start") + F.col("size") - 1
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor(ends / block))))
     low = F.greatest(F.col("start") - F.col("block") * block, F.lit(0))
-    high = F.least(ends + 1 - F.col("block") * block, F.lit(block))
-    taken = F.col("turns") * (high - low) + F.greatest(F.lit(0), F.least(F.col("cut"), high) - low)
+    high = F.least(ends + 1 - F.col("block") * block, F.col("used"))
+    part = F.struct("slot", low.alias("at"), (F.col("block") * block + low - F.col("start")).alias("first"), (high - low).alias("n"))
     row = ["doc_id", "text_hash", "size", "source", "source_size", "target"]
-    full = pieces.join(written(uses), ["sid", "block"], "left").groupBy(*row, "start").agg(
-        F.coalesce(F.sum(taken), F.lit(0)).cast("long").alias("taken")
+    full = pieces.join(written(slots), ["sid", "block"], "left").groupBy(*row, "start").agg(
+        F.array_sort(F.collect_list(F.when(F.col("slot").isNotNull() & (high > low), part))).alias("parts")
     )
-    return full.drop("start").unionByName(placed.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken")))
+    taken = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["n"])
+    full = full.select(*row, taken.alias("taken"), "parts")
+    return full.unionByName(placed.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken"), F.array().cast(full.schema["parts"].dataType).alias("parts")))
 
 
 def repeat_as_taken(documents: DataFrame, **options) -> DataFrame:
-    """Each document as often as the mix takes it, its last turn cut where its source reaches the target.
+    """Each document as often as the mix takes it, in mixed order, its last turn cut where its source reaches the target.
+
+    A turn stands where its first word does.
 
     Rows alike in ``doc_id``, ``source`` and text are taken together, as one of
     them. ``n_chars`` follows the cut.
     """
     key = ["doc_id", "source", "text_hash"]
     rows = documents.withColumn("_row", F.monotonically_increasing_id())
-    taken = mix(documents, **options).where("taken > 0").groupBy(*key, "size").agg(F.sum("taken").alias("_taken"))
-    taken = taken.select(F.struct(*key).alias("_key"), "size", "_taken")
+    taken = mix(documents, **options).where("taken > 0").groupBy(*key, "size").agg(
+        F.sum("taken").alias("_taken"), F.flatten(F.collect_list(F.filter("parts", lambda p: p["first"] == 0))).alias("_begins")
+    )
+    taken = taken.select(F.struct(*key).alias("_key"), "size", "_taken", F.array_sort("_begins").alias("_begins"))
     firsts = rows.select(F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("_own"), "_row")
     firsts = firsts.groupBy("_own").agg(F.min("_row").alias("_row"))
     used = firsts.join(taken, F.col("_own").eqNullSafe(F.col("_key"))).select(
-        "_row", F.floor(F.col("_taken") / F.col("size")).alias("_turns"), (F.col("_taken") % F.col("size")).alias("_rest")
+        "_row", "_begins", F.floor(F.col("_taken") / F.col("size")).alias("_turns"), (F.col("_taken") % F.col("size")).alias("_rest")
     )
-    turns = F.sequence(F.lit(1), F.col("_turns") + F.when(F.col("_rest") > 0, 1).otherwise(0))
-    repeated = rows.join(written(used), "_row").withColumn("_turn", F.explode(turns))
+    repeated = rows.join(written(used), "_row").select("*", F.posexplode("_begins").alias("_turn", "_begin"))
     with_gaps = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     beginning = F.array_join(F.slice(with_gaps, F.lit(1), F.col("_rest").cast("int")), "")
-    is_cut = F.col("_turn") > F.col("_turns")
+    is_cut = F.col("_turn") >= F.col("_turns")
     out = repeated.withColumn("text", F.when(is_cut, beginning).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.when(is_cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*documents.columns)
+    return out.orderBy("_begin.slot", "_begin.at").select(*documents.columns)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """The words that a 5 : 2 : 1 mix takes of each row of the ``documents`` table."""
+    """The words that a 5 : 2 : 1 mix takes of each row of the ``documents`` table, and where they stand in it."""
     mixed = mix(spark.read.parquet(f"{tables}/documents.parquet"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "parts")

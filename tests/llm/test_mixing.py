@@ -63,3 +63,16 @@ def test_schedule_is_even(spark):
     for end in range(80, 801, 80):
         counts = [sum(r.sid == s for r in slots[:end]) for s in range(3)]
         assert all(abs(n - end * w / 8) <= 5 for n, w in zip(counts, (5, 2, 1)))
+
+
+def test_mixed_order_is_returned(spark):
+    rows = [(i, " ".join([f"{s}{i}"] * 8), s) for s, n in (("a", 500), ("b", 200), ("c", 300)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix(docs).collect()
+    parts = sorted((p.slot, p["at"], p.n, r.source) for r in got for p in r.parts)
+    assert all(sum(p.n for p in r.parts) == r.taken for r in got)
+    # Words of a slot follow each other without gaps, and all of one source.
+    for (slot, at, n, source), (next_slot, next_at, _, next_source) in zip(parts, parts[1:]):
+        assert (next_at, next_source) == (at + n, source) if slot == next_slot else next_at == 0
+    mixed = [r.source for r in mixing.repeat_as_taken(docs).collect()]
+    assert all(abs(mixed[at : at + 250].count("a") / 250 - mixed.count("a") / len(mixed)) < 0.2 for at in range(0, len(mixed) - 250, 50))
