@@ -23,12 +23,15 @@ none (they come first), are ordered by text. An empty table gives empty files.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.scratch import ensure_checkpoint_dir, stored
@@ -39,45 +42,65 @@ LONGEST_CODE = 20
 BLOCK = 256
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT = 1 << 18
+#: Ids in a file, roughly: a segment stands where it starts.
+IDS_IN_FILE = 1 << 25
 #: Text fragments whose ids a task remembers before it starts afresh.
 REMEMBERED = 1 << 18
-#: Characters that are tokenized together.
-CHARACTERS = 1 << 20
+#: Bytes of text that are tokenized together.
+BYTES = 1 << 20
+#: Marks that the tokenizer separates from a letter before them. The apostrophe isn't one: it may begin a suffix.
+MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
 
 
 class WordEncoder:
     """Ids of texts under a vocabulary whose tokens never span a space.
 
-    Texts are cut at spaces and line ends, and between an ASCII letter and a
-    stop; the tokenizer separates both sides there anyway. Each distinct
-    fragment is then tokenized once.
+    Texts are cut at spaces and line ends. The tokenizer also separates a letter
+    from the marks after it, so a word and the marks at its end are looked up
+    apart. Each distinct fragment and each distinct word is tokenized once.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.cut = re.compile(r"([A-Za-z])([.,;:!?])").sub
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.ids, self.bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, fragments: set[str]) -> None:
-        new = [*fragments]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+        words, marks = [], []
+        for fragment in fragments:
+            word = fragment.rstrip(MARKS)
+            if not word or not word[-1].isalpha() or any(map(fragment.__contains__, self.special)):
+                word = fragment
+            marks.append(fragment[len(word) :])
+            # ASCII letters have one lower case; the tokenizer sees to all others.
+            words.append(word.lower() if word.isascii() else word)
+        unknown = {*words, *marks}.difference(self.known)
+        # A lower-case ASCII word is one pre-token as it is.
+        plain = [word for word in unknown if word.isascii() and word.isalpha()]
+        tokenize = self.tokenizer.model.tokenize
+        self.known.update((word, array("I", [t.id for t in tokenize(word)]).tobytes()) for word in plain)
+        others = [*unknown.difference(plain)]
+        ids = (e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        self.known.update(zip(others, (array("I", found).tobytes() for found in ids)))
+        found = [self.known[word] + self.known[mark] for word, mark in zip(words, marks)]
+        self.numbers.update(zip(fragments, range(len(self.numbers), len(self.numbers) + len(fragments))))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        parts = [self.cut(r"\1 \2", text).replace("\n", " ").split(" ") for text in texts]
-        fragments = [fragment for part in parts for fragment in part]
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        fragments = [*chain.from_iterable(parts)]
         unknown = set(fragments).difference(self.numbers)
         if unknown:
             self.learn(unknown)
@@ -89,16 +112,17 @@ class WordEncoder:
         return ids, np.diff(np.concatenate([[0], after])[ends], prepend=0)
 
 
-def _slices(texts: list[str]) -> Iterator[slice]:
-    """Runs of texts of some million characters; a longer text stands alone."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        if i > start and held + len(text) > CHARACTERS:
-            yield slice(start, i)
-            start, held = i, 0
-        held += len(text)
-    if len(texts) > start:
-        yield slice(start, len(texts))
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for each worker process, kept from task to task."""
+    return WordEncoder(path)
+
+
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of texts of about a million bytes; a longer text may stand alone."""
+    after = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    heads = np.flatnonzero(np.diff(after // BYTES, prepend=-1))
+    return map(slice, heads.tolist(), [*heads[1:].tolist(), len(texts)])
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -181,7 +205,7 @@ def _tokenized(docs: DataFrame, vocabulary: str, text: str, end_id: int) -> Data
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, size, before = WordEncoder(vocabulary), [], 0, 0
+        encoder, held, size, before = _encoder(vocabulary), [], 0, 0
 
         def segment() -> pa.RecordBatch:
             names = pa.concat_arrays([h[1] for h in held])
@@ -193,11 +217,10 @@ def _tokenized(docs: DataFrame, vocabulary: str, text: str, end_id: int) -> Data
             return pa.RecordBatch.from_arrays(columns, ["part", "before", "docs", "sizes", "ids"])
 
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for rows in _slices(texts):
-                ids, sizes = encoder(texts[rows])
+            for rows in _slices(batch.column("text")):
+                ids, sizes = encoder([t or "" for t in batch.column("text")[rows].to_pylist()])
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
-                names = batch.column("doc_id").slice(rows.start, rows.stop - rows.start)
+                names = batch.column("doc_id")[rows]
                 held.append((batch.column("part")[0].as_py(), names, sizes + 1, ids))
                 size += len(ids)
                 if size >= SEGMENT:
@@ -239,23 +262,25 @@ def write(docs: DataFrame, path: str, vocabulary: str, text: str = "text", end_i
     bits = code_lengths(counts)
     spark.createDataFrame([*zip(ids.tolist(), bits.tolist())], "id long, bits long").coalesce(1).write.parquet(f"{path}/lengths")
 
+    # One number for each part, however large the corpus is.
+    parts = segments.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n")).toPandas().set_index("part")["n"].sort_index()
+    earlier = (parts.cumsum() - parts).to_dict()
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(ids, bits)
         for batch in batches:
             for i in range(len(batch)):
+                start = earlier[batch.column("part")[i].as_py()] + batch.column("before")[i].as_py()
                 stream, blocks = code.pack(np.frombuffer(batch.column("ids")[i].as_buffer(), "<u4"))
-                row = batch.slice(i, 1)
-                columns = [*(row.column(c) for c in ("start", "docs", "sizes")), pa.array([stream]), pa.array([blocks])]
-                yield pa.RecordBatch.from_arrays(columns, ["start", "docs", "sizes", "stream", "blocks"])
-
-    # One row for each part, so this window holds few rows however large the corpus is.
-    parts = segments.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("n"))
-    earlier = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    started = segments.join(parts.select("part", earlier.alias("earlier")), "part")
-    started = started.select((F.col("earlier") + F.col("before")).alias("start"), "docs", "sizes", "ids")
-    names = segments.schema["docs"].dataType.simpleString()
-    packed = started.mapInArrow(pack, f"start long, docs {names}, sizes array<long>, stream binary, blocks binary")
-    packed.orderBy("start").write.parquet(f"{path}/segments")
+                docs, sizes = (batch.column(c).slice(i, 1) for c in ("docs", "sizes"))
+                yield pa.RecordBatch.from_arrays([pa.array([start]), docs, sizes, pa.array([stream]), pa.array([blocks])], names)
+
+    names = ["start", "docs", "sizes", "stream", "blocks"]
+    kind = segments.schema["docs"].dataType.simpleString()
+    packed = segments.mapInArrow(pack, f"start long, docs {kind}, sizes array<long>, stream binary, blocks binary")
+    files = int(parts.sum()) // IDS_IN_FILE + 1
+    in_order = packed.repartitionById(files, F.floor(F.col("start") / IDS_IN_FILE).cast("int")).sortWithinPartitions("start")
+    in_order.write.parquet(f"{path}/segments")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
