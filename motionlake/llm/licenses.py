@@ -191,7 +191,8 @@ def notices(texts: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
 
 def scan(files: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """``files`` without ``text``, with ``licence``, ``similarity`` and the directory it is ``inherited_from``."""
-    rows = files.withColumn("_row", F.monotonically_increasing_id())
+    # Written once: a second count of the rows could number them otherwise.
+    rows = stored(files.withColumn("_row", F.monotonically_increasing_id()))
     found = notices(rows.select(F.col("_row").alias("row"), "text"), least_cosine)
     exact = ~(F.col("licence").endswith("-or-later") | (F.col("licence") == "Proprietary"))
     first = F.transform(F.split("licence", ""), lambda c: -F.ascii(c))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionlake.scratch import written
+from motionlake.scratch import stored, written
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -162,7 +162,8 @@ def repeat_as_taken(documents: DataFrame, **options) -> DataFrame:
     them. ``n_chars`` follows the cut.
     """
     key = ["doc_id", "source", "text_hash"]
-    rows = documents.withColumn("_row", F.monotonically_increasing_id())
+    # Written once: a second count of the rows could number them otherwise.
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()))
     taken = mix(documents, **options).where("taken > 0").groupBy(*key, "size").agg(
         F.sum("taken").alias("_taken"), F.flatten(F.collect_list(F.filter("parts", lambda p: p["first"] == 0))).alias("_begins")
     )

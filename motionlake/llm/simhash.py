@@ -20,7 +20,7 @@ kept; it names a group only if every id in the group is null.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +28,8 @@ from motionlake.operators.components import connected_components
 from motionlake.scratch import written
 
 MAX_BITS = 2
+#: Shingles whose hashes are held together.
+AT_ONCE = 1 << 13
 
 
 def text_fingerprint(text: str | None, words: int) -> int:
@@ -37,21 +39,23 @@ def text_fingerprint(text: str | None, words: int) -> int:
     tokens = (text or "").encode().lower().split()
     if not tokens:
         return 0
-    shingles = map(b" ".join, zip(*(tokens[i:] for i in range(words)))) if len(tokens) >= words else [b" ".join(tokens)]
-    hashes = np.array([xxh64_intdigest(s, 42) for s in shingles], dtype="<u8")
+    n = max(1, len(tokens) - words + 1)
     votes = np.zeros(64, dtype=np.int64)
-    for part in range(0, len(hashes), 1 << 16):
-        block = hashes[part : part + (1 << 16)]
-        votes += np.unpackbits(block.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<i8")[0])
+    for first in range(0, n, AT_ONCE):
+        last = min(first + AT_ONCE, n)
+        shingles = (b" ".join(tokens[i : i + words]) for i in range(first, last))
+        hashes = np.fromiter((xxh64_intdigest(s, 42) for s in shingles), "<u8", last - first)
+        votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+    return int(np.packbits(votes * 2 > n, bitorder="little").view("<i8")[0])
 
 
 def fingerprints(df: DataFrame, text: str = "text", into: str = "bits", words: int = 3) -> DataFrame:
     """``df`` with the SimHash of each whole text's ``words``-word shingles as a long."""
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: text_fingerprint(t, words)).astype("int64")
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        # One text at a time leaves the Arrow batch; together they would take several times its size.
+        return pa.array([text_fingerprint(text.as_py(), words) for text in texts], pa.int64())
 
     return df.withColumn(into, of(F.col(text)))
 
@@ -77,7 +81,9 @@ def links(distinct_bits: DataFrame) -> DataFrame:
 
     ``distinct_bits`` holds each fingerprint once, in the long column ``bits``.
     """
-    index = distinct_bits.select("bits", F.expr(_HALVES).alias("key")).select("bits", "key.*")
+    # Each fingerprint becomes 66 rows, so the small table is dealt out to all tasks first.
+    tasks = int(distinct_bits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = distinct_bits.repartition(tasks, "bits").select("bits", F.expr(_HALVES).alias("key")).select("bits", "key.*")
     key = ["low", "blank", "rest"]
     # Under a blanked bit only holders of both its values are new to each other.
     own_bit: Column = F.expr("IF(blank < 0, bits, bits & shiftleft(1L, greatest(blank, 0)))")

@@ -22,6 +22,17 @@ def test_stages_keep_columns_and_follow_each_other(spark, odd):
         assert stage(spark, empty, odd).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary")
+def test_stages_do_not_depend_on_how_rows_are_dealt(spark, sf001):
+    """Columns named like those that stages work with come through unchanged."""
+    names = ["_row", "_score", "spans", "bits"]
+    file = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("*", *[f"doc_id * 7 AS {n}" for n in names])
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        rows = [sorted(map(tuple, stage(spark, docs, sf001).collect()), key=str) for docs in (file, file.repartition(7, "doc_id"))]
+        assert rows[0] == rows[1], name
+        assert len(rows[0]) > 500 and all(row[5:] == (row[0] * 7,) * len(names) for row in rows[0])
+
+
 def docs_note():
     from pyspark.sql import functions as F
 
