@@ -10,6 +10,8 @@ changes of the text. Stages accept null fields, repeated rows and empty tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +20,46 @@ from motionlake.llm import byte_bpe, mixing, repeats, simhash, toxicity
 from motionlake.scratch import stored
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def pass_others(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Hand further columns past a stage as one, so that their names can't clash with its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, docs, tables)
+        own = [c for c in docs.columns if c in COLUMNS]
+        packed = docs.select(*own, F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others"))
+        return stage(spark, packed, tables).select(*[F.col(f"_others.`{c}`") if c in others else c for c in docs.columns])
+
+    return run_stage
+
+
+@pass_others
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     model = toxicity.fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return toxicity.score(docs, model, into="_score").where("_score < 0.5").select(*docs.columns)
 
 
+@pass_others
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each SimHash group: the one with the group's smallest ``doc_id``.
 
     Rows that repeat this id count as copies too; of a group without any id one row stays.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    # Written once: a second count of the rows could number them otherwise.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
     marked = stored(simhash.fingerprints(rows.select("_row", "doc_id", "text")).select("_row", "doc_id", "bits"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = marked.join(simhash.components_of(marked), "bits").groupBy("component").agg(F.min(order).alias("first"))
     return rows.join(stored(first.select("first._row")), "_row", "left_semi").select(*docs.columns)
 
 
+@pass_others
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Texts without the long strings that stand earlier; documents left without text go.
 
@@ -47,6 +71,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return left.withColumn("n_chars", F.when(touched, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
+@pass_others
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it; the last turn of one document a source may end early."""
     return mixing.repeat_as_taken(docs)
