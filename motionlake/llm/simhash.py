@@ -90,7 +90,8 @@ def links(distinct_bits: DataFrame) -> DataFrame:
     shared = written(
         index.groupBy(*key).agg(F.min(own_bit).alias("lo"), F.max(own_bit).alias("hi")).where("lo <> hi").select(*key)
     )
-    candidates = index.join(shared, key).select("bits", F.expr(_FINAL).alias("final")).select("bits", "final.*")
+    holders = written(index.join(shared, key).select("bits", "low", "blank"))
+    candidates = holders.select("bits", F.expr(_FINAL).alias("final")).select("bits", "final.*")
     final = ["p", "q", "rest"]
     heads = written(
         candidates.groupBy(*final).agg(F.min("bits").alias("a"), F.max("bits").alias("hi")).where("a <> hi").drop("hi")

@@ -41,11 +41,11 @@ LONGEST_CODE = 20
 #: Ids between two bit offsets.
 BLOCK = 256
 #: A segment ends with the document that brings it to this many ids.
-SEGMENT = 1 << 18
+SEGMENT = 1 << 17
 #: Ids in a file, roughly: a segment stands where it starts.
 IDS_IN_FILE = 1 << 25
 #: Text fragments whose ids a task remembers before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Bytes of text that are tokenized together.
 BYTES = 1 << 20
 #: Marks that the tokenizer separates from a letter before them. The apostrophe isn't one: it may begin a suffix.
@@ -97,7 +97,7 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        if len(self.numbers) > REMEMBERED:
+        if max(len(self.numbers), len(self.known)) > REMEMBERED:
             self.forget()
         parts = [text.replace("\n", " ").split(" ") for text in texts]
         fragments = [*chain.from_iterable(parts)]
