@@ -36,5 +36,5 @@ def stored(df: DataFrame) -> DataFrame:
     checkpoints it is left to the clean-up of that folder.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
