@@ -143,8 +143,9 @@ class Lake:
         becomes a view that types each JSON object by exact key.
         Registration does nothing when the names already exist.
         """
-        from motionlake.sources.json_lines import objects_sql, typed_select_sql
+        from motionlake.sources.json_lines import objects_sql, take_last_of_repeated_keys, typed_select_sql
 
+        take_last_of_repeated_keys(self.spark)
         raw = self.qualified(f"{name}_lines")
         props = ""
         if properties:

@@ -28,6 +28,7 @@ from motionlake.sources.json_lines import (
     parse_object,
     read_lines_declared,
     read_lines_skip_malformed,
+    take_last_of_repeated_keys,
     trimmed_sql,
     typed_columns,
     with_objects,
@@ -53,6 +54,7 @@ def classify(lines: DataFrame) -> DataFrame:
     The parse is computed once per line in its own projection; the status is
     derived from it in the next one.
     """
+    take_last_of_repeated_keys(lines.sparkSession)
     parsed = lines.select("*", parse_object("line").alias("_obj"))
     mismatch = F.lit(False)
     for feed, (_, schema) in FEEDS.items():
@@ -451,13 +453,19 @@ def _duck_mismatch(schema: T.StructType) -> str:
     return "(" + " OR ".join(tests) + ")"
 
 
-DUCKDB_LINES_CTE = r"""
+def duckdb_lines_cte(*tables: str) -> str:
+    """DuckDB views ``l`` and ``v`` of all lines in ``tables``: trimmed text, and whether it is one JSON object."""
+    lines = " UNION ALL ".join(f"SELECT * FROM {table}" for table in tables)
+    return rf"""
 WITH l AS (SELECT *, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t,
-                  regexp_matches(line, '^\s*$') AS blank FROM landing_lines),
+                  regexp_matches(line, '^\s*$') AS blank FROM ({lines}) AS delivered),
 v AS (SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS ok FROM l)
 """
 
 
+DUCKDB_LINES_CTE = duckdb_lines_cte("landing_lines")
+
+
 def duckdb_records_sql(feed: str) -> str:
     """DuckDB SELECT of one feed's typed records, over ``DUCKDB_LINES_CTE``."""
     _, schema = FEEDS[feed]
@@ -516,15 +524,16 @@ g AS (SELECT *, count(*) OVER (PARTITION BY feed, content) AS n,
 SELECT file_path, original AS original_file_path, feed, lines FROM g WHERE n >= 2 AND file_path <> original
 """
 
-_DUCK_CUSTOMER_RECORDS = (
-    DUCKDB_LINES_CTE
-    + ", r AS (SELECT * FROM customer_landing UNION ALL "
+LATEST_CUSTOMERS_CTE = (
+    ", r AS (SELECT * FROM customer_landing UNION ALL "
     + duckdb_records_sql("customer")
     + "), lt AS (SELECT *, row_number() OVER (PARTITION BY email ORDER BY lastUpdateDate DESC NULLS LAST, "
     + ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER[1:])
     + ") AS rn FROM r WHERE email IS NOT NULL)"
 )
 
+_DUCK_CUSTOMER_RECORDS = DUCKDB_LINES_CTE + LATEST_CUSTOMERS_CTE
+
 CUSTOMER_TRUSTED_MERGE_SQL = (
     _DUCK_CUSTOMER_RECORDS
     + f" SELECT {', '.join(CUSTOMER_COLUMNS)} FROM lt WHERE rn = 1 AND shareWithResearchAsOfDate > 0"

@@ -28,7 +28,7 @@ the type test that guards it, so a guarded cast must not be able to fail.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,6 +104,14 @@ def typed_select_sql(obj: str, schema: T.StructType) -> str:
     return ", ".join(f"{typed_field_sql(obj, f.name, f.dataType)} AS `{f.name}`" for f in schema.fields)
 
 
+def take_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let an object that repeats a key be read with the key's last value, in this session.
+
+    Spark otherwise refuses to parse such an object. Views keep the setting they were created with.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 # -- Column forms ----------------------------------------------------------
 
 
@@ -138,6 +146,7 @@ def with_objects(lines: DataFrame, *keep: str, line_col: str = "line") -> DataFr
     a filter on the parsed value would be pushed below the projection and
     parse every line twice.
     """
+    take_last_of_repeated_keys(lines.sparkSession)
     kept = F.expr(f"filter(array({object_sql(f'`{line_col}`')}), o -> o IS NOT NULL)")
     return lines.select(*keep, F.explode(kept).alias("_obj"))
 
@@ -161,5 +170,6 @@ def read_lines_skip_malformed(lines: DataFrame, schema: T.StructType, line_col:
 
 def read_lines_declared(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
     """One row per non-blank line; a line that is not a JSON object gives an all-NULL row."""
+    take_last_of_repeated_keys(lines.sparkSession)
     kept = lines.where(~is_blank(line_col))
     return kept.select(parse_object(line_col).alias("_obj")).select(*typed_columns(schema))

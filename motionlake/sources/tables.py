@@ -10,6 +10,7 @@ skipping lines that are not JSON objects.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +57,10 @@ def landing_feeds(spark: SparkSession, root: str) -> Feeds:
     )
 
 
-def landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    return conform(read_parquet(spark, f"{root.rstrip('/')}/landing_lines.parquet"), LANDING_LINES)
+def landing_lines(spark: SparkSession, root: str, *tables: str) -> DataFrame:
+    """Delivered lines, of ``landing_lines`` unless other tables of lines are named."""
+    lines = [read_landing(spark, root, table, LANDING_LINES) for table in tables or ("landing_lines",)]
+    return reduce(DataFrame.unionByName, lines)
 
 
 def read_json(

@@ -16,7 +16,7 @@ if str(ROOT) not in sys.path:
 # Python workers import the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (str(ROOT), os.environ.get("PYTHONPATH", "")) if p)
 
-TABLES = ("customer_landing", "accelerometer_landing", "step_trainer_landing", "landing_lines")
+TABLES = ("customer_landing", "accelerometer_landing", "step_trainer_landing", "landing_lines", "sensor_lines", "offline_lines")
 
 
 def data_dir() -> Path:
