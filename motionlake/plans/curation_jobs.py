@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.lake import Lake
 from motionlake.plans import stages
-from motionlake.plans.curation import curate, publish_stage, publish_stages, register_landing_files
+from motionlake.plans.curation import curate, publish_stage, publish_stages, register_landing_files, type_landing_files
 from motionlake.sources.tables import landing_feeds
 
 
@@ -82,6 +82,15 @@ def training_set_strict(spark: SparkSession, root: str) -> DataFrame:
     return _training(spark, root, "strict")
 
 
+def curate_json_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all five strict stages from folders of delivered JSON Lines files, one for each landing table.
+
+    Returns the training table.
+    """
+    lake = Lake.from_session(spark)
+    return publish_stages(lake, type_landing_files(lake, root), mode="strict")["machine_learning_curated"]
+
+
 def curate_all_zones(spark: SparkSession, root: str) -> DataFrame:
     """Run the five literal stages in order, publish each, report eight row counts."""
     lake = Lake.from_session(spark)
