@@ -25,6 +25,10 @@ REPORT_MODULES = (
     "motionlake.plans.quality_reports",
     "motionlake.plans.line_jobs",
     "motionlake.plans.people",
+    "motionlake.plans.refresh",
+    "motionlake.plans.motion",
+    "motionlake.plans.repair",
+    "motionlake.plans.attribution",
     "motionlake.plans.registration",
     "motionlake.plans.models",
 )
@@ -50,6 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     curate.add_argument("--landing", required=True)
     curate.add_argument("--mode", choices=["literal", "strict"], default="strict")
     curate.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    curate.add_argument("--ignore-purges", action="store_true", help="also take people whose withdrawn consent was purged")
     report = sub.add_parser("report", help="run one job over the landing tables")
     report.add_argument("name")
     report.add_argument("--landing", required=True)
@@ -72,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
 
         lake = Lake.from_session(spark)
         read = type_landing_files if args.format == "json" else register_landing_files
-        run(lake, mode=args.mode, landing=read(lake, args.landing)).show(truncate=False)
+        run(lake, mode=args.mode, honour_purges=not args.ignore_purges, landing=read(lake, args.landing)).show(truncate=False)
     elif args.command == "report":
         df = _report(args.name)(spark, args.landing)
         if args.out:

@@ -112,11 +112,12 @@ def publish_stages(
 
 
 def curate(
-    lake: Lake, *, mode: str, honour_purges: bool = False, landing: dict[str, DataFrame] | None = None
+    lake: Lake, *, mode: str, honour_purges: bool = True, landing: dict[str, DataFrame] | None = None
 ) -> DataFrame:
     """Publish the five stages and report ``(zone, table_name, row_count)`` for them and the landing tables.
 
-    ``landing`` defaults to the registered landing tables.
+    ``landing`` defaults to the registered landing tables. People whose withdrawn
+    consent was purged stay out unless ``honour_purges`` is false.
     """
     landing = landing or {name: lake.table(name) for name in LANDING_TABLES}
     return zone_counts(lake, landing | publish_stages(lake, landing, mode=mode, honour_purges=honour_purges))

@@ -92,15 +92,18 @@ def curate_json_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_all_zones(spark: SparkSession, root: str) -> DataFrame:
-    """Run the five literal stages in order, publish each, report eight row counts."""
+    """Run the five literal stages in order, publish each, report eight row counts.
+
+    The counts describe the landing tables alone, whatever was purged from the lake before.
+    """
     lake = Lake.from_session(spark)
-    return curate(lake, mode="literal", landing=register_landing_files(lake, root))
+    return curate(lake, mode="literal", honour_purges=False, landing=register_landing_files(lake, root))
 
 
 def curate_all_zones_strict(spark: SparkSession, root: str) -> DataFrame:
     """Run the five strict stages in order, publish each, report eight row counts."""
     lake = Lake.from_session(spark)
-    return curate(lake, mode="strict", landing=register_landing_files(lake, root))
+    return curate(lake, mode="strict", honour_purges=False, landing=register_landing_files(lake, root))
 
 
 def customers_with_readings(spark: SparkSession, root: str) -> DataFrame:

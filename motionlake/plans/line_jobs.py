@@ -16,7 +16,7 @@ from motionlake.functions.predicates import not_positive, not_zero, positive
 from motionlake.functions.time import DAY_MS, HOUR_MS, epoch_ms
 from motionlake.lake import Lake
 from motionlake.operators.joins import join_splitting_hot_keys
-from motionlake.operators.merge import LatestMerge
+from motionlake.operators.merge import PURGED, LatestMerge
 from motionlake.plans.curation import PURGE_LOG
 from motionlake.plans.customer_reports import VERSION_ORDER, latest_customers
 from motionlake.schemas import ACCELEROMETER, CONSENT, CUSTOMER, CUSTOMER_COLUMNS, EVENT_TIME, FEEDS, STEP_TRAINER
@@ -73,15 +73,15 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def publish_quarantine(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Accepted lines go to their feed's landing table, typed; the rest to ``landing_quarantine``.
+    """Accepted lines go to a table for each feed, ``<feed>_accepted``, typed; the rest to ``landing_quarantine``.
 
-    The lines are classified once and checkpointed; the four tables and the
+    The landing tables keep what they hold.     The lines are classified once and checkpointed; the four tables and the
     returned ``(file_path, line_number, feed, status)`` rows all read that.
     """
     classified = written(classify(lines))
-    for feed, (table, schema) in FEEDS.items():
+    for feed, (_, schema) in FEEDS.items():
         ok = classified.where((F.col("feed") == feed) & (F.col("status") == "ok"))
-        lake.publish(ok.select(*typed_columns(schema)), "landing", table)
+        lake.publish(ok.select(*typed_columns(schema)), "landing", f"{feed}_accepted")
     rejected = classified.where(F.col("status") != "ok").select(
         "file_path", "line_number", "feed", "landed_at", "line", "status"
     )
@@ -241,6 +241,9 @@ PURGE_TARGETS = {
     "accelerometer_trusted_by_day": ("trusted", "parquet", ["reading_date"], "user", "email"),
     "step_trainer_trusted": ("trusted", "parquet", [], "serialNumber", "serialNumber"),
     "machine_learning_curated": ("curated", "parquet", [], "serialNumber", "serialNumber"),
+    "accelerometer_recovered": ("trusted", "parquet", [], "user", "email"),
+    "mistyped_app_users": ("trusted", "parquet", [], "email", "email"),
+    "step_trainer_of_consenting_users": ("trusted", "parquet", [], "serialNumber", "serialNumber"),
     "training_set_after_consent": ("curated", "parquet", [], "serialNumber", "serialNumber"),
 }
 
@@ -275,10 +278,10 @@ def apply_purge(lake: Lake, purged: DataFrame, devices: DataFrame, renewed: Data
         kept = join_splitting_hot_keys(current, keys, [column], "left_anti")
         lake.publish(kept, zone, table, fmt=fmt, partition_by=partitions)
     if lake.exists("customer_versions"):
-        current = lake.table("customer_versions")
+        current = lake.table("customer_versions").drop(PURGED)
         marked = current.join(log.select("email", F.lit(True).alias("_purged")).distinct(), "email", "left")
         rest = [c if c in TOMBSTONE else F.when(F.col("_purged").isNull(), F.col(c)).alias(c) for c in current.columns]
-        lake.publish(marked.select(*rest), "trusted", "customer_versions")
+        lake.publish(marked.select(*rest, F.col("_purged").isNotNull().alias(PURGED)), "trusted", "customer_versions")
 
 
 def inferred_customers(lines: DataFrame) -> DataFrame:
@@ -371,14 +374,18 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
 def customer_trusted_merge(spark: SparkSession, root: str) -> DataFrame:
     """Latest record per e-mail over landing and delivered customer records, consenting ones only.
 
-    The merge starts from the landing table and then applies the deliveries,
-    so the published table is exactly the merged state of this input.
+    Merges into the table as it is, so records delivered before still count. Only
+    landing data of another place start it afresh.
     """
     feeds = landing_feeds(spark, root)
-    lines = landing_lines(spark, root)
-    merge = customer_merge(Lake.from_session(spark))
-    merge.initialize(feeds.customers.select(*CUSTOMER_COLUMNS))
-    return merge.apply(records(lines, "customer"))
+    lake = Lake.from_session(spark)
+    merge = customer_merge(lake)
+    source = "customer_merge_source"
+    start = feeds.customers.select(*CUSTOMER_COLUMNS)
+    if not lake.exists(source) or lake.table(source).where(F.col("root") == root).isEmpty():
+        merge.initialize(start)
+        lake.publish(spark.createDataFrame([(root,)], "root string"), "trusted", source)
+    return merge.apply(start.unionByName(records(landing_lines(spark, root), "customer")))
 
 
 def consent_withdrawal_purge(spark: SparkSession, root: str) -> DataFrame:

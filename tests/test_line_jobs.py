@@ -66,7 +66,7 @@ def test_declared_read_and_skip_malformed(spark):
 def test_merge_is_order_independent_and_idempotent(spark):
     from motionlake.lake import Lake
 
-    lake = Lake.from_session(spark)
+    lake = Lake(spark, Lake.from_session(spark).scratch("merge-order"), "merge_order_test")
     merge = jobs.customer_merge(lake)
     cols = "customerName string, email string, phone string, birthDay string, serialNumber string, " \
            "registrationDate long, lastUpdateDate long, shareWithResearchAsOfDate long, shareWithPublicAsOfDate long"
@@ -102,7 +102,7 @@ def test_purge_removes_withdrawn_people_and_survives_rerun(spark, sf001):
     assert set(emails) <= logged
 
 
-def test_curation_can_honour_the_purge_log(spark, sf0001):
+def test_curation_honours_the_purge_log(spark, sf0001):
     from pyspark.sql import functions as F
 
     from motionlake.lake import Lake
@@ -121,12 +121,12 @@ def test_curation_can_honour_the_purge_log(spark, sf0001):
     assert emails
     devices = records.where(F.col("serialNumber").isNotNull()).select("email", "serialNumber").distinct()
     jobs.apply_purge(lake, purged, devices)
-    after = {r.table_name: r.row_count for r in curate(lake, mode="literal", honour_purges=True).collect()}
+    after = {r.table_name: r.row_count for r in curate(lake, mode="literal").collect()}
     assert lake.table("customer_trusted").where(F.col("email").isin(emails)).count() == 0
     assert lake.table("accelerometer_trusted").where(F.col("user").isin(emails)).count() == 0
     assert after["customer_trusted"] < before["customer_trusted"]
-    restored = {r.table_name: r.row_count for r in curate(lake, mode="literal").collect()}
-    assert restored == before
+    all_landed = {r.table_name: r.row_count for r in curate(lake, mode="literal", honour_purges=False).collect()}
+    assert all_landed == before
 
 
 def test_purge_spares_people_who_consent_again_and_keeps_only_tombstones(spark):
@@ -147,3 +147,21 @@ def test_purge_spares_people_who_consent_again_and_keeps_only_tombstones(spark):
     assert [r.email for r in lake.table("customers_curated").collect()] == ["b@example.com"]
     state = {r.email: (r.phone, r.lastUpdateDate) for r in lake.table("customer_versions").collect()}
     assert state == {"a@example.com": (None, 10), "b@example.com": ("1", 10)}
+    # Older and equally old records of a purged person, delivered again, restore nobody; a later one does.
+    merge = jobs.customer_merge(lake)
+    again = person | {"email": "a@example.com", "customerName": "Z", CONSENT: 5}
+    for date, people in ((None, []), (9, []), (10, []), (11, ["a@example.com"])):
+        row = {f.name: None for f in CUSTOMER.fields} | again | {"lastUpdateDate": date}
+        assert [r.email for r in merge.apply(spark.createDataFrame([row], CUSTOMER)).collect()] == people
+
+
+def test_quarantine_leaves_the_landing_tables_alone(spark, sf0001):
+    from motionlake.lake import Lake
+    from motionlake.plans.curation import register_landing_files
+
+    lake = Lake(spark, Lake.from_session(spark).scratch("accepted"), "accepted_lines_test")
+    register_landing_files(lake, sf0001)
+    before = lake.table("accelerometer_landing").count()
+    status = jobs.publish_quarantine(lake, jobs.landing_lines(spark, sf0001))
+    assert lake.table("accelerometer_landing").count() == before
+    assert lake.table("accelerometer_accepted").count() == status.where("feed = 'accelerometer' AND status = 'ok'").count()
