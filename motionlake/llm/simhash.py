@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.llm.batches import hand_over_little
 from motionlake.operators.components import connected_components
 from motionlake.scratch import written
 
@@ -52,6 +53,8 @@ def text_fingerprint(text: str | None, words: int) -> int:
 def fingerprints(df: DataFrame, text: str = "text", into: str = "bits", words: int = 3) -> DataFrame:
     """``df`` with the SimHash of each whole text's ``words``-word shingles as a long."""
 
+    hand_over_little(df.sparkSession)
+
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         # One text at a time leaves the Arrow batch; together they would take several times its size.

@@ -34,6 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.llm.batches import hand_over_little
 from motionlake.scratch import ensure_checkpoint_dir, stored
 
 #: Longest code in bits; vocabularies of up to 2**20 ids fit.
@@ -257,6 +258,7 @@ def write(docs: DataFrame, path: str, vocabulary: str, text: str = "text", end_i
     ``vocabulary`` is a file of the tokenizers library whose tokens never span a space.
     """
     spark = docs.sparkSession
+    hand_over_little(spark)
     segments = stored(_tokenized(docs, vocabulary, text, end_id))
     ids, counts = _counts(segments)
     bits = code_lengths(counts)
