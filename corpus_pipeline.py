@@ -17,35 +17,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.llm import byte_bpe, mixing, repeats, simhash, toxicity
+from motionlake.llm.batches import hand_over_little
 from motionlake.scratch import stored
 
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def pass_others(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Hand further columns past a stage as one, so that their names can't clash with its own."""
+def prepared(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a stage on small batches of text, with further columns handed past it as one.
+
+    So their names can't clash with those that the stage works with.
+    """
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        hand_over_little(spark)
         others = [c for c in docs.columns if c not in COLUMNS]
         if not others:
             return stage(spark, docs, tables)
         own = [c for c in docs.columns if c in COLUMNS]
         packed = docs.select(*own, F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others"))
-        return stage(spark, packed, tables).select(*[F.col(f"_others.`{c}`") if c in others else c for c in docs.columns])
+        out = stage(spark, packed, tables)
+        if "_others" not in out.columns:  # the last stage has columns of its own
+            return out
+        return out.select(*[F.col(f"_others.`{c}`") if c in others else c for c in docs.columns])
 
     return run_stage
 
 
-@pass_others
+@prepared
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     model = toxicity.fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return toxicity.score(docs, model, into="_score").where("_score < 0.5").select(*docs.columns)
 
 
-@pass_others
+@prepared
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each SimHash group: the one with the group's smallest ``doc_id``.
 
@@ -59,7 +67,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     return rows.join(stored(first.select("first._row")), "_row", "left_semi").select(*docs.columns)
 
 
-@pass_others
+@prepared
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Texts without the long strings that stand earlier; documents left without text go.
 
@@ -71,12 +79,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return left.withColumn("n_chars", F.when(touched, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
-@pass_others
+@prepared
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it; the last turn of one document a source may end early."""
     return mixing.repeat_as_taken(docs)
 
 
+@prepared
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The token ids of every text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
