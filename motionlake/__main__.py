@@ -29,6 +29,7 @@ REPORT_MODULES = (
     "motionlake.plans.motion",
     "motionlake.plans.repair",
     "motionlake.plans.attribution",
+    "motionlake.plans.training",
     "motionlake.plans.registration",
     "motionlake.plans.models",
 )

@@ -244,6 +244,8 @@ PURGE_TARGETS = {
     "accelerometer_recovered": ("trusted", "parquet", [], "user", "email"),
     "mistyped_app_users": ("trusted", "parquet", [], "email", "email"),
     "step_trainer_of_consenting_users": ("trusted", "parquet", [], "serialNumber", "serialNumber"),
+    "training_sequences": ("curated", "parquet", [], "serialNumber", "serialNumber"),
+    "training_set_split": ("curated", "parquet", ["part"], "serialNumber", "serialNumber"),
     "training_set_after_consent": ("curated", "parquet", [], "serialNumber", "serialNumber"),
 }
 
