@@ -67,6 +67,7 @@ class LatestMerge:
         if PURGED in prior.columns:
             blanked = prior.where(PURGED).select(self.key, F.col(self.order[0]).alias("_until"), F.lit(True).alias("_blanked"))
             later = F.col(self.order[0]).isNotNull() & (F.col("_until").isNull() | (F.col(self.order[0]) > F.col("_until")))
+            columns = records.columns
             records = records.join(blanked, self.key, "left").where(F.col("_blanked").isNull() | later)
-            records = records.drop("_until", "_blanked").withColumn(PURGED, F.lit(False))
+            records = records.select(*columns, F.lit(False).alias(PURGED))
         return self._write(latest_by(prior.select(*records.columns).unionByName(records), self.key, self.order))

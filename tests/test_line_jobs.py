@@ -152,7 +152,8 @@ def test_purge_spares_people_who_consent_again_and_keeps_only_tombstones(spark):
     again = person | {"email": "a@example.com", "customerName": "Z", CONSENT: 5}
     for date, people in ((None, []), (9, []), (10, []), (11, ["a@example.com"])):
         row = {f.name: None for f in CUSTOMER.fields} | again | {"lastUpdateDate": date}
-        assert [r.email for r in merge.apply(spark.createDataFrame([row], CUSTOMER)).collect()] == people
+        merged = merge.apply(spark.createDataFrame([row], CUSTOMER))
+        assert [r.email for r in merged.collect()] == people and merged.columns == CUSTOMER.names
 
 
 def test_quarantine_leaves_the_landing_tables_alone(spark, sf0001):
