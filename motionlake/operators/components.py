@@ -6,7 +6,8 @@ Beyond", SoCC 2014) needs O(log^2 n) rounds however long the chains are,
 where plain minimum-label propagation needs as many rounds as the graph's
 diameter. Each round is two joins and two aggregations over the edge list;
 the edge list is checkpointed every round so the plan stays short, and the
-loop on the driver only reads one flag per round.
+loop on the driver only reads one flag per round. A component's centre is on
+most of its edges, so the joins let such a key be split over tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.operators.joins import join_splitting_hot_keys
 from motionlake.scratch import written
 
 
@@ -33,14 +35,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the minimum of u's closed neighbourhood."""
     least = _both_ways(edges).groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least.select("a", F.least("a", "m").alias("m")), "a")
+    moved = join_splitting_hot_keys(edges, least.select("a", F.least("a", "m").alias("m")), ["a"])
     return _normalized(moved.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the minimum of that set."""
     least = edges.groupBy("b").agg(F.min("a").alias("m"))
-    moved = edges.join(least, "b").select("a", F.col("m").alias("b"))
+    moved = join_splitting_hot_keys(edges, least, ["b"]).select("a", F.col("m").alias("b"))
     return _normalized(moved.unionByName(least.select(F.col("b").alias("a"), F.col("m").alias("b"))))
 
 
