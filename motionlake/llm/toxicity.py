@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 8_000
-#: Most entries in the lexicon, and in how many toxic texts an entry must occur.
-LEXICON_ENTRIES = 5_000
+#: In how many toxic texts an entry must occur; with ``SAMPLE_ROWS`` this bounds the lexicon.
 LEAST_TEXTS = 3
 LEAST_WEIGHT = 1.5
 
@@ -155,12 +154,11 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
         return Model()
     weight = F.log((F.col("bad") + 0.5) / (totals[1] + 1)) - F.log((F.col("good") + 0.5) / (totals[0] + 1))
     scored = _counts(learn, _entries).where(F.col("bad") >= LEAST_TEXTS).withColumn("weight", weight)
-    chosen = scored.where(F.col("weight") >= LEAST_WEIGHT).orderBy((F.col("bad") * F.col("weight")).desc(), "item")
-    model = Model({r["item"]: r["weight"] for r in chosen.limit(LEXICON_ENTRIES).collect()})
+    model = Model({r["item"]: r["weight"] for r in scored.where(F.col("weight") >= LEAST_WEIGHT).orderBy("item").collect()})
 
     phrases = _counts(learn, lambda folded: _phrases(_matcher(model), folded)).withColumn("weight", weight)
-    excused = phrases.where((F.col("good") >= LEAST_TEXTS) & (F.col("weight") < 0)).orderBy(F.col("good").desc(), "item")
-    model.exceptions = [r["item"] for r in excused.limit(LEXICON_ENTRIES).collect()]
+    excused = phrases.where((F.col("good") >= LEAST_TEXTS) & (F.col("weight") < 0)).orderBy("item")
+    model.exceptions = [r["item"] for r in excused.collect()]
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
