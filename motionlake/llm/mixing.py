@@ -28,6 +28,8 @@ MAX_EPOCHS = 3
 #: Longest block, and the least number of blocks in the smallest share.
 BLOCK_WORDS = 16_384
 BLOCKS_IN_SHARE = 16
+#: Most slots that one row is exploded to at once.
+STRETCH = 65_536
 GOLDEN_RATIO = 0.6180339887498949
 
 _WORDS = r"[^\x20\x09-\x0D]+"
@@ -85,6 +87,13 @@ def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
         level = higher
 
 
+def _each(rows: DataFrame, low: str | Column, high: Column, into: str) -> DataFrame:
+    """``rows`` once for every number from ``low`` to ``high``, which are made in stretches spread over all tasks."""
+    stretches = rows.withColumns({"_high": high, "_from": F.explode(F.sequence(low, high, F.lit(STRETCH)))}).repartition("sid", "_from")
+    last = F.least("_high", F.col("_from") + F.lit(STRETCH - 1))
+    return stretches.withColumn(into, F.explode(F.sequence("_from", last))).drop("_high", "_from")
+
+
 def schedule(needs: DataFrame) -> DataFrame:
     """``(slot, sid, rank)``: each golden-ratio point takes the source whose part of [0, 1) holds it.
 
@@ -97,14 +106,14 @@ def schedule(needs: DataFrame) -> DataFrame:
     place = F.pmod(F.col("id") * F.lit(GOLDEN_RATIO), F.lit(1.0)) * total
     # Each source owns ``slots`` whole steps out of ``total``, so a point finds its source by an equal step.
     points = spark.range(total).select(F.col("id").alias("slot"), F.floor(place).alias("step"))
-    steps = parts.select("sid", F.explode(F.sequence("first", F.col("first") + F.col("slots") - 1)).alias("step"))
+    steps = _each(parts, "first", F.col("first") + F.col("slots") - 1, "step").select("sid", "step")
     hits = written(points.join(steps, "step").select("slot", "sid", F.floor(F.col("slot") / 65_536).alias("_chunk"), F.lit(1).alias("_one")))
     ranked = running_total(hits, ["sid"], "_chunk", ["slot"], "_one", "rank").select("slot", "sid", "rank")
     given = hits.groupBy("sid").agg(F.count(F.lit(1)).alias("given"))
     short = parts.join(given, "sid", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < slots")
     short = short.withColumns({"_all": F.lit(0), "_chunk": F.floor(F.col("sid") / 4096), "_lacks": F.col("slots") - F.col("given")})
     short = running_total(written(short), ["_all"], "_chunk", ["sid"], "_lacks", "_before")
-    late = short.select("sid", "given", "_before", F.explode(F.sequence("given", F.col("slots") - 1)).alias("rank"))
+    late = _each(short, "given", F.col("slots") - 1, "rank")
     late = late.select((F.lit(total) + F.col("_before") + F.col("rank") - F.col("given")).alias("slot"), "sid", "rank")
     return ranked.unionByName(late)
 

@@ -76,3 +76,10 @@ def test_mixed_order_is_returned(spark):
         assert (next_at, next_source) == (at + n, source) if slot == next_slot else next_at == 0
     mixed = [r.source for r in mixing.repeat_as_taken(docs).collect()]
     assert all(abs(mixed[at : at + 250].count("a") / 250 - mixed.count("a") / len(mixed)) < 0.2 for at in range(0, len(mixed) - 250, 50))
+
+
+def test_schedule_in_short_stretches(spark, monkeypatch):
+    shares = spark.createDataFrame([(0, 50), (1, 21), (2, 1)], "sid long, slots long")
+    whole = sorted(mixing.schedule(shares).collect())
+    monkeypatch.setattr(mixing, "STRETCH", 8)
+    assert sorted(mixing.schedule(shares).collect()) == whole and len(whole) >= 72
