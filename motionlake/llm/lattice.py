@@ -36,8 +36,9 @@ from motionlake.scratch import stored
 
 ROUNDS = 3
 DISCOUNT = 0.75
-#: Words whose scores are sent to every task.
+#: Words whose scores are sent to every task, and the most bytes of such a word; others are joined.
 FREQUENT_WORDS = 200_000
+SHORT_WORD = 64
 #: Stands after the last letter of a word; no word holds it.
 WORD_END = b"\n"
 _BASE = np.uint64(0x100000001B3)
@@ -221,7 +222,8 @@ def score_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
     both = F.when(own.isNull(), lattice).otherwise(high + F.log1p(F.exp(low - high)))
     words = words.withColumn("score", (both - F.log(F.lit(float(max(total, 1))))) / F.log(F.lit(10.0)))
     words = stored(words.withColumn("base", F.log10((F.col("times") + 1) / F.lit(float(total + distinct + 1)))))
-    frequent = words.orderBy(F.col("times").desc(), "word").limit(FREQUENT_WORDS).toPandas()
+    short = words.where(F.octet_length("word") <= SHORT_WORD)
+    frequent = short.orderBy(F.col("times").desc(), "word").limit(FREQUENT_WORDS).select("word", "times", "base", "score").toPandas()
     sent = spark.sparkContext.broadcast((
         {w: i for i, w in enumerate(frequent["word"])},
         np.column_stack([frequent["times"] > 0, frequent["base"], frequent["score"]]).astype(float).reshape(-1, 3),
