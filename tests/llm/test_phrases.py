@@ -34,3 +34,28 @@ def test_repeated_rows_one_row_and_none(spark):
     assert phrases.likeness_to_edits(df).count() == 3
     assert [r.near_next for r in phrases.likeness_to_edits(df.where("text = 'other'")).collect()] == [1.0]
     assert phrases.likeness_to_edits(df.where("false")).count() == 0
+
+
+def _shortest_new(data):
+    """Phrases by trying every length at every place."""
+    found, at = [], 0
+    while at < len(data):
+        new = next((data[at : at + n] for n in range(1, len(data) - at + 1) if data[at : at + n] not in found), None)
+        if new is None:
+            break
+        found.append(new)
+        at += len(new)
+    return found
+
+
+def test_likeness_is_near_the_overlap_of_phrase_sets():
+    # Made-up words, no real text.
+    random.seed(6)
+    words = ["".join(random.choices("abcdefghij", k=random.randrange(3, 9))) for _ in range(300)]
+    text = random.choices(words, k=900)
+    for kept in (0, 300, 600, 800, 900):
+        one, other = (" ".join(t).encode() for t in (text, text[:kept] + random.choices(words, k=900 - kept)))
+        sets = [_shortest_new(one), _shortest_new(other)]
+        assert [phrases.parse(one), phrases.parse(other)] == sets
+        overlap = len({*sets[0]} & {*sets[1]}) / len({*sets[0]} | {*sets[1]})
+        assert abs(phrases.likeness(*map(phrases.signature, sets)) - overlap) < 0.15

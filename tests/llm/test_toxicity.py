@@ -28,3 +28,20 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r.score < 0.5 for r in scored if not r.text)
     nothing = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic").where("false"))
     assert {r.score for r in toxicity.score(docs, nothing).collect()} == {0.0}
+
+
+def test_hits_against_a_plain_search():
+    # Made-up syllables stand for words, entries and excusing phrases.
+    random.seed(8)
+    word = lambda: "".join(random.choices(["ba", "do", "ki"], k=random.randrange(1, 5)))
+    for _ in range(200):
+        weights = {random.choice([f" {w} ", f" {w}"]): random.random() for w in (word() for _ in range(12))}
+        excuses = [f" {word()} {word()} " for _ in range(30)]
+        text = toxicity.fold(" ".join(word() for _ in range(40)))
+        excused = [(at, at + len(p) - 1) for p in excuses for at in range(len(text)) if text.startswith(p, at)]
+        expected = {}
+        for at in range(len(text)):
+            fitting = [e for e in weights if text.startswith(e, at)]
+            if fitting and not any(a <= at < b for a, b in excused):
+                expected[at] = weights[max(fitting, key=len)]
+        assert toxicity.Matcher(toxicity.Model(weights, excuses)).hits(text) == expected
