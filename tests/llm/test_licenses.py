@@ -1,7 +1,12 @@
 """Licences of small made-up file trees with stated answers."""
 
+import math
+import re
+from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from motionlake.llm import licenses
 
 
@@ -51,3 +56,27 @@ def test_licence_files_headers_and_short_forms(spark):
     got = {r.id: r.licence for r in licenses.scan(spark.createDataFrame(rows, "id int, text string").selectExpr("*", "concat(id, '/x') AS path")).collect()}
     wrong = [(got[i], *c) for i, c in enumerate(cases) if got[i] != c[0]]
     assert not wrong
+
+
+def test_similarity_against_a_plain_cosine(spark):
+    # Made-up lines around some notices.
+    texts = ["Released under the MIT License.", "this is released under the MIT license, as all files of the tool are", "All rights reserved.",
+             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "the license of the tool", "", "all rights to this tool are reserved"]
+    texts += [f"the tool is under word{i}" for i in range(40)]
+    terms = lambda text: Counter(re.findall("[a-z0-9]+", text.lower()))
+    lines = Counter(w for t in texts for w in terms(t))
+    weight = lambda w: math.log(1 + min(len(texts) / lines[w], licenses.RARE)) if lines[w] else math.log(1 + licenses.RARE)
+    vector = lambda text: {w: n * weight(w) for w, n in terms(text).items()}
+    expected = {}
+    for row, text in enumerate(texts):
+        own = vector(text)
+        for licence, _, notice, full in licenses.templates():
+            other = vector(notice)
+            if not full and own:
+                cosine = sum(x * other.get(w, 0) for w, x in own.items()) / math.hypot(*own.values()) / math.hypot(*other.values())
+                if cosine >= licenses.LEAST_COSINE:
+                    expected[row, licence] = max(cosine, expected.get((row, licence), 0))
+    found = {}
+    for r in licenses.notices(spark.createDataFrame([*enumerate(texts)], "row int, text string")).where("NOT whole").collect():
+        found[r.row, r.licence] = max(r.similarity, found.get((r.row, r.licence), 0))
+    assert len(found) >= 4 and found == pytest.approx(expected, abs=1e-8)
