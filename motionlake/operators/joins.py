@@ -5,8 +5,9 @@ them forces a broadcast of a data-sized side: the dimension sides
 (customers, owners) grow with the data, so the strategy is left to adaptive
 execution, which broadcasts a side only once its measured size is under the
 threshold and otherwise sort-merges, splitting skewed partitions of hot
-keys. A side that comes out of an aggregation would stop that splitting;
-:func:`join_splitting_hot_keys` keeps it possible.
+keys. A side that comes out of an aggregation would stop that splitting, and
+so would a later step that relies on the join's partitioning. So keys are
+compared as structs, which keeps the join's shuffles to itself.
 """
 
 from __future__ import annotations
@@ -37,10 +38,19 @@ def match_rows(
     if where is not None:
         right = right.where(where)
     keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull())
-    joined = left.join(keys, left[left_key] == keys["_key"], "inner")
+    left = left.where(F.col(left_key).isNotNull())
+    joined = left.join(keys, _same_key(left, left_key, keys), "inner")
     return joined.select(*[joined[c] for c in left.columns])
 
 
+def _same_key(left: DataFrame, left_key: str, keys: DataFrame) -> Column:
+    """Equal keys, compared as structs: an aggregation after the join then shuffles anew, so hot keys can be split.
+
+    Otherwise it would take over the join's partitioning, with all rows of a key in one task.
+    """
+    return F.struct(left[left_key]) == F.struct(keys["_key"])
+
+
 def keep_matching(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, *, dedupe_right: bool = False
 ) -> DataFrame:
@@ -54,13 +64,15 @@ def keep_matching(
     keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull())
     if dedupe_right:
         keys = keys.distinct()
-    return left.join(keys, left[left_key] == keys["_key"], "left_semi")
+    left = left.where(F.col(left_key).isNotNull())
+    return left.join(keys, _same_key(left, left_key, keys), "left_semi")
 
 
 def drop_matching(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left rows with a non-NULL key that matches nothing on the right (an anti-join)."""
     keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull())
-    return left.where(F.col(left_key).isNotNull()).join(keys, left[left_key] == keys["_key"], "left_anti")
+    left = left.where(F.col(left_key).isNotNull())
+    return left.join(keys, _same_key(left, left_key, keys), "left_anti")
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

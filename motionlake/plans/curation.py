@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from motionlake.lake import Lake
 from motionlake.plans import stages
 from motionlake.schemas import FEEDS
-from motionlake.sources.tables import read_json
+from motionlake.sources.tables import plan_small_tasks, read_json
 
 LANDING_TABLES = ("customer_landing", "accelerometer_landing", "step_trainer_landing")
 
@@ -93,6 +93,7 @@ def publish_stages(
     recorded in the purge log, so re-curating from landing data does not
     restore anyone whose consent was withdrawn.
     """
+    plan_small_tasks(lake.spark)
     out: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> None:

@@ -98,6 +98,24 @@ def test_hot_key_partitions_are_split(skew_session):
         assert "skew=true" in plan
 
 
+def test_hot_keys_are_split_before_an_aggregation(skew_session):
+    from pyspark.sql import functions as F
+
+    from motionlake.operators.joins import drop_matching, keep_matching, match_rows
+
+    # Made-up readings: one user holds a third of the rows, and each match is counted by user and time.
+    readings = skew_session.range(600_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), F.col("id").cast("string"))).alias("user"),
+        F.col("id").alias("t"),
+    )
+    known = skew_session.range(600_000).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("email"))
+    with_hot = known.unionByName(skew_session.createDataFrame([("hot",)], "email string"))
+    for match, others, expected in [(keep_matching, with_hot, 600_000), (match_rows, with_hot, 600_000), (drop_matching, known, 200_000)]:
+        counts = match(readings, others, "user", "email").groupBy("user", "t").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
+        assert len(counts.collect()) == expected
+        assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString(), match.__name__
+
+
 def test_hot_keys_are_split_against_an_aggregated_side(skew_session):
     from pyspark.sql import functions as F
 
