@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from motionlake.llm.batches import hand_over_little
 from motionlake.operators.components import connected_components
-from motionlake.scratch import written
+from motionlake.scratch import stored, written
 
 MAX_BITS = 2
 #: Shingles whose hashes are held together.
@@ -90,17 +90,18 @@ def links(distinct_bits: DataFrame) -> DataFrame:
     key = ["low", "blank", "rest"]
     # Under a blanked bit only holders of both its values are new to each other.
     own_bit: Column = F.expr("IF(blank < 0, bits, bits & shiftleft(1L, greatest(blank, 0)))")
-    shared = written(
+    # Exploded rows look as few to the planner as before, so no join below may choose to broadcast them.
+    shared = stored(
         index.groupBy(*key).agg(F.min(own_bit).alias("lo"), F.max(own_bit).alias("hi")).where("lo <> hi").select(*key)
     )
-    holders = written(index.join(shared, key).select("bits", "low", "blank"))
+    holders = written(index.join(shared, key, "left_semi").select("bits", "low", "blank"))
     candidates = holders.select("bits", F.expr(_FINAL).alias("final")).select("bits", "final.*")
     final = ["p", "q", "rest"]
-    heads = written(
+    heads = stored(
         candidates.groupBy(*final).agg(F.min("bits").alias("a"), F.max("bits").alias("hi")).where("a <> hi").drop("hi")
     )
     return (
-        candidates.join(heads, final)
+        candidates.hint("merge").join(heads, final)
         .where((F.col("a") != F.col("bits")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("bits"))) <= MAX_BITS))
         .select("a", F.col("bits").alias("b"))
         .distinct()

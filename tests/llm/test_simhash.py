@@ -75,3 +75,10 @@ def test_documents_with_nulls_repeats_and_empty_texts(spark, odd):
     assert simhash.near_duplicate_groups(docs.where("false")).count() == 0
     nameless = spark.createDataFrame([(None, None, 1), (None, "", 2), (4, "a b", 3)], "doc_id long, text string, bits int")
     assert sorted((r.component_id or 0) for r in simhash.near_duplicate_groups(nameless).collect()) == [0, 0, 4]
+
+
+def test_index_rows_are_never_broadcast(spark):
+    """Each fingerprint becomes hundreds of rows, which the planner takes for one."""
+    near = spark.range(300).selectExpr("shiftleft(id, 40) AS bits")
+    plan = simhash.links(near)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
