@@ -27,9 +27,11 @@ from pyspark.sql.types import StructType
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED = 50_000
-#: Texts whose ids a task hands on together.
-ROWS_AT_ONCE = 256
+REMEMBERED = 100_000
+#: A text of more characters than this may hold very long words, so a task forgets its pre-tokens after it.
+LONG_TEXT = 1 << 20
+#: Texts that a task encodes and hands on together.
+ROWS_AT_ONCE = 128
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -77,7 +79,7 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + unknown + _block(2, trainer) + _block(3, normalizer)
 
 
-class _Encoder(dict):
+class _Encoder:
     """Ids of each run of text between two spaces, including the space before it.
 
     No match of the split pattern goes from another character into a space, so
@@ -93,36 +95,47 @@ class _Encoder(dict):
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.characters = byte_characters()
         self.merge = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens)).encode
+        self.runs: dict[str, list[int]] = {}
         self.words: dict[str, list[int]] = {}
 
-    def word(self, word: str) -> list[int]:
-        """A whole entry of the vocabulary is its own id; other pre-tokens are merged."""
-        ids = self.words.get(word)
-        if ids is None:
-            raw = word.encode()
-            rank = self.ranks.get(raw)
-            ids = [rank] if rank is not None else self.merge(raw.decode("latin-1").translate(self.characters))
-            if len(word) <= 64:
-                self.words[word] = ids
-        return ids
-
-    def __missing__(self, run: str) -> list[int]:
-        ids = [*chain.from_iterable(map(self.word, self.split(" " + run)))]
-        if len(run) <= 64:
-            self[run] = ids
-        return ids
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        for remembered in (self, self.words):
-            if len(remembered) > REMEMBERED:
+    def encoded(self, words: list[str]) -> list[list[int]]:
+        """The ids of each pre-token: a whole entry of the vocabulary is its own id, all others are merged in one call."""
+        raw = [word.encode() for word in words]
+        ranks = [*map(self.ranks.get, raw)]
+        others = [r.decode("latin-1").translate(self.characters) for r, rank in zip(raw, ranks) if rank is None]
+        merged = iter(self.merge(others, num_threads=1) if others else ())
+        return [next(merged) if rank is None else [rank] for rank in ranks]
+
+    def learn(self, runs: set[str]) -> None:
+        """Remember the ids of new runs."""
+        # ASCII letters after a space are one pre-token as they are.
+        plain = [run for run in runs if run.isascii() and run.isalpha()]
+        self.runs.update(zip(plain, self.encoded([" " + run for run in plain])))
+        others = [*runs.difference(plain)]
+        parts = [self.split(" " + run) for run in others]
+        self.learn_words({*chain.from_iterable(parts)})
+        self.runs.update((run, [*chain.from_iterable(map(self.words.__getitem__, part))]) for run, part in zip(others, parts))
+
+    def learn_words(self, words: set[str]) -> None:
+        new = [*words.difference(self.words)]
+        self.words.update(zip(new, self.encoded(new)))
+
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text. What is new in any of them is learnt first, together."""
+        texts = [text or "" for text in texts]
+        parts = [([text] if self.has_wide_gap(text) else text.split(" ")) for text in texts]
+        heads = [self.split(part[0]) for part in parts]
+        self.learn_words({*chain.from_iterable(heads)})
+        self.learn({run for part in parts for run in part[1:]}.difference(self.runs))
+        known, word = self.runs.__getitem__, self.words.__getitem__
+        ids = [
+            np.fromiter(chain.from_iterable(chain(map(word, head), map(known, part[1:]))), dtype=np.int32)
+            for head, part in zip(heads, parts)
+        ]
+        for remembered in (self.runs, self.words):
+            if len(remembered) > REMEMBERED or max(map(len, texts), default=0) > LONG_TEXT:
                 remembered.clear()
-        text = text or ""
-        if self.has_wide_gap(text):
-            parts = map(self.word, self.split(text))
-        else:
-            first, *runs = text.split(" ")
-            parts = chain(map(self.word, self.split(first)), map(self.__getitem__, runs))
-        return np.fromiter(chain.from_iterable(parts), dtype=np.int32)
+        return ids
 
 
 _encoders: dict[int, _Encoder] = {}
@@ -152,7 +165,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.iloc[start : start + ROWS_AT_ONCE].copy()
-                part[ids] = pd.Series([*map(encoder, part[text])], index=part.index, dtype=object)
+                part[ids] = pd.Series(encoder(part[text].tolist()), index=part.index, dtype=object)
                 if decoded:
                     part[decoded] = pd.Series([to_bytes(vocabulary.value, x) for x in part[ids]], index=part.index, dtype=object)
                 yield part[names]

@@ -46,3 +46,12 @@ def test_digests_and_odd_tables(spark):
     empty = [r for r in got if r.doc_id is None][0]
     assert (empty.n_tokens, empty.decoded_sha256) == (0, hashlib.sha256(b"").hexdigest())
     assert byte_bpe.token_digests(df.where("false"), RANKS).count() == 0
+
+
+def test_new_words_of_many_texts_are_merged_in_few_calls():
+    encoder, calls = byte_bpe._Encoder(byte_bpe.read_ranks(RANKS)), []
+    merge = encoder.merge
+    encoder.merge = lambda words, **options: calls.append(len(words)) or merge(words, **options)
+    texts = [f"zq{'abcdefghij'[i % 10] * 3}xv{'klmnopqrst'[i // 10]} it's\n{i}" for i in range(100)]
+    assert [ids.tolist() for ids in encoder(texts)] == [_reference().encode_ordinary(text) for text in texts]
+    assert len(calls) <= 3
