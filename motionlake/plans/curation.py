@@ -93,7 +93,7 @@ def publish_stages(
     recorded in the purge log, so re-curating from landing data does not
     restore anyone whose consent was withdrawn.
     """
-    plan_small_tasks(lake.spark)
+    plan_small_tasks(lake.spark, *landing.values())
     out: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> None:

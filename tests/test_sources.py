@@ -106,3 +106,20 @@ def test_parquet_and_catalog_sinks_replace_earlier_rows(spark, tmp_path):
         save_table(df, name)
     assert [(r.k, r.v) for r in spark.read.parquet(path).collect()] == [("c", 3)]
     assert [tuple(r) for r in spark.table(name).collect()] == [("c", 3)]
+
+
+def test_shuffles_start_with_partitions_in_proportion_to_the_input(spark, sf001, monkeypatch):
+    from motionlake.sources import tables
+
+    other = spark.newSession()
+    monkeypatch.setattr(tables, "PARTITION_INPUT", 1 << 10)
+    readings = tables.landing_feeds(other, sf001).readings
+    parts = int(other.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+    assert parts > int(other.conf.get("spark.sql.shuffle.partitions"))
+    tables.plan_small_tasks(other, *[readings] * 20)
+    assert int(other.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > parts
+
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "7")
+    tables.landing_feeds(own, sf001)
+    assert own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"
